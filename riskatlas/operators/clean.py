@@ -37,15 +37,16 @@ def _feature_id_parts(name: str) -> list[Column]:
     ]
 
 
-def clean_event_projection(raw: DataFrame) -> DataFrame:
+def clean_event_projection(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Row-by-row part of event cleaning, without de-duplication.
 
     Dates from ``yyyyMMdd``, 25 code columns uppercased, the two geo feature
     ids split into an all-digit and a no-digit part, empty strings to null and
     measures typed (bad numbers become null).  Extra input columns such as
-    ``source_file`` are dropped.
+    ``source_file`` are dropped unless listed in ``keep``.
     """
-    cols = [_clean_event_column(n) for n in schemas.EVENT_FIELDS]
+    cols = [F.col(k) for k in keep or []]
+    cols += [_clean_event_column(n) for n in schemas.EVENT_FIELDS]
     for n in schemas.EVENT_FEATURE_ID_SPLITS:
         cols.extend(_feature_id_parts(n))
     return raw.select(*cols)

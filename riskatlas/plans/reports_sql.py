@@ -20,8 +20,8 @@ def _date_sql(col: str) -> str:
 _DUCK_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE"}
 
 
-def _clean_event_select() -> str:
-    cols = []
+def _clean_event_select(keep: tuple[str, ...] = ()) -> str:
+    cols = list(keep)
     for n in schemas.EVENT_FIELDS:
         if n in schemas.EVENT_DATES:
             cols.append(f"{_date_sql(n)} AS {n}")
