@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    DataType, DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+)
 
 # The 58 tab-separated fields of one event line, by position.  The names follow
 # the lake's table definition, including its irregular ones (``actor_name`` is
@@ -106,6 +108,15 @@ def count_type(name: str) -> str:
     return COUNT_NUMERIC.get(name, "string")
 
 
+_TYPES = {"bigint": LongType, "int": IntegerType, "double": DoubleType,
+          "date": DateType, "string": StringType}
+
+
+def spark_type(name: str) -> DataType:
+    """Spark type of a type name used in this module."""
+    return _TYPES[name]()
+
+
 def string_schema(names: list[str]) -> StructType:
     """All-string schema used at the raw edge, so no file is read twice to infer types."""
     return StructType([StructField(n, StringType(), True) for n in names])
@@ -114,6 +125,12 @@ def string_schema(names: list[str]) -> StructType:
 EVENT_RAW_SCHEMA = string_schema(EVENT_FIELDS)
 COUNT_RAW_SCHEMA = string_schema(COUNT_FIELDS)
 
+CLEAN_EVENTS_SCHEMA = StructType(
+    [StructField(n, spark_type(event_type(n)), True) for n in EVENT_FIELDS]
+    + [StructField(n, StringType(), True) for n in EVENT_DERIVED])
+CLEAN_COUNTS_SCHEMA = StructType(
+    [StructField(n, spark_type(count_type(n)), True) for n in COUNT_FIELDS])
+
 # Columns of the analysis events table, in order.
 ANALYSIS_EVENT_COLUMNS: list[str] = [
     "event_id", "event_date", "is_root", "event_code", "quad_class", "goldstein",
