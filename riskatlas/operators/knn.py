@@ -3,8 +3,8 @@
 Exact k-nearest-neighbour search is done on a grid over the three features
 with the widest spread.  Each test row looks only at train rows in the 3 x 3
 x 3 block of cells around its own cell (an equi-join on cell coordinates).
-If its k-th candidate lies within one cell width, no row outside the block
-can be closer, so the answer is exact; otherwise the row is searched again on
+If its k-th candidate is nearer than the nearest face of the block, no row
+outside the block can be as close, so the answer is exact; otherwise the row is searched again on
 a coarser grid whose cell width covers that distance (or, lacking k
 candidates, twice the width).  Each round is a join plus a per-row top-k,
 which Spark limits per partition before shuffling.  Train rows with
@@ -17,6 +17,7 @@ The approximate mode stops as soon as a row has k candidates.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,28 +26,34 @@ from riskatlas.schemas import FEATURES, LABEL
 from riskatlas.session import cut_lineage
 
 GRID_DIMS = 3
-TARGET_PER_CELL = 16.0
+TARGET_PER_CELL = 8.0
 MAX_ROUNDS = 64
 
 
 def _grid_plan(train: DataFrame, test: DataFrame,
                features: list[str]) -> tuple[list[str], float, float]:
-    """Grid features (widest spread over the train rows), base cell width,
-    and the diameter of the box holding every train and test row."""
+    """Grid features, base cell width, and the diameter of the box holding
+    every train and test row.
+
+    The grid uses the features whose central 90% of train values spans the
+    widest range (a heavy tail does not make a feature look wide), and a cell
+    width that puts about ``TARGET_PER_CELL`` train rows in a cell of that
+    central box.  One aggregate pass with sketches; a few numbers reach the
+    driver.
+    """
     box = train.select(*features).unionByName(test.select(*features)).agg(
         *[F.min(F.col(f).cast("double")).alias(f"{f}__lo") for f in features],
         *[F.max(F.col(f).cast("double")).alias(f"{f}__hi") for f in features]).first()
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for f in features:
-        x = F.col(f).cast("double")
-        aggs.append(F.stddev_pop(x).alias(f"{f}__sd"))
-    row = train.agg(*aggs).first()
+    row = train.agg(F.count(F.lit(1)).alias("n"), *[
+        F.percentile_approx(F.col(f).cast("double"), [0.05, 0.95], 1000).alias(f)
+        for f in features]).first()
     n = max(int(row["n"]), 1)
-    spread = {f: float(row[f"{f}__sd"] or 0.0) for f in features}
+    spread = {f: (float(row[f][1]) - float(row[f][0])) if row[f] else 0.0 for f in features}
     dims = [f for f in sorted(features, key=lambda f: -spread[f]) if spread[f] > 0][:GRID_DIMS]
     if not dims:
         dims = features[:1]
-    volume = math.prod(max(4.0 * spread[f], 1e-9) for f in dims)
+        spread[dims[0]] = 1.0
+    volume = math.prod(spread[f] for f in dims)
     width = max((TARGET_PER_CELL * volume / n) ** (1.0 / len(dims)), 1e-9)
     diameter = math.sqrt(sum((float(box[f"{f}__hi"] or 0) - float(box[f"{f}__lo"] or 0)) ** 2
                              for f in features))
@@ -113,34 +120,43 @@ def knn_regression(train: DataFrame, test: DataFrame, k: int = 9,
                 f"_c{i}", F.explode(F.sequence(F.floor(F.col(f"q_{d}") / cell_w) - 1,
                                                F.floor(F.col(f"q_{d}") / cell_w) + 1)))
         keys = ["_level"] + [f"_c{i}" for i in range(len(dims))]
+        # Distance from the row to the nearest face of its block along the
+        # grid features: no train row outside the block is closer than that.
+        margin = F.least(*[F.least(F.col(f"q_{d}") - (F.floor(F.col(f"q_{d}") / cell_w) - 1)
+                                   * cell_w,
+                                   (F.floor(F.col(f"q_{d}") / cell_w) + 2) * cell_w
+                                   - F.col(f"q_{d}")) for d in dims])
+        around = around.withColumn("_margin", margin)
         cand = around.join(placed, keys).select(
-            "_qid", "q_id", "_level", "t_id", "t_label", _sq_distance(features).alias("_d2"),
-            *carry)
+            "_qid", "q_id", "_level", "_margin", "t_id", "t_label",
+            _sq_distance(features).alias("_d2"), *carry)
         order = Window.partitionBy("_qid").orderBy("_d2", F.col("t_id").asc_nulls_last(),
                                                    F.col("t_label").asc_nulls_last())
         best = (cand.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= k))
-        summary = best.groupBy("_qid", "q_id", "_level", *carry).agg(
+        summary = best.groupBy("_qid", "q_id", "_level", "_margin", *carry).agg(
             F.count(F.lit(1)).alias("_n"), F.max("_d2").alias("_far"),
             F.avg("t_label").alias("prediction"), F.avg(F.sqrt("_d2")).alias("mean_distance"))
-        reach = F.pow(F.lit(2.0), F.col("_level")) * F.lit(width)
         enough = F.col("_n") >= needed
         final = enough if not exact else (
-            enough & ((F.sqrt("_far") <= reach) | (F.col("_level") >= max_level)))
+            enough & ((F.sqrt("_far") < F.col("_margin")) | (F.col("_level") >= max_level)))
         summary = cut_lineage(summary.withColumn("_final", final))
         done.append(summary.filter("_final").select(
             F.col("q_id").alias("event_id"), "prediction", "mean_distance", *carry))
         # Rows with k candidates move to the level whose cells cover their
-        # k-th distance; rows without enough candidates double the width.
+        # k-th distance
+        # (2^level * width must exceed the k-th distance; a row short of
+        # candidates widens its cells four times.)
         wanted_level = F.greatest(
             F.col("_level") + 1,
-            F.ceil(F.log2(F.greatest(F.sqrt("_far") / F.lit(width), F.lit(1.0)))).cast("int"))
-        next_level = F.when(enough, wanted_level).otherwise(F.col("_level") + 1)
+            (F.floor(F.log2(F.greatest(F.sqrt("_far") / F.lit(width), F.lit(1.0)))) + 1)
+            .cast("int"))
+        next_level = F.when(enough, wanted_level).otherwise(F.col("_level") + 2)
         missing = (pending.join(summary.select("_qid"), "_qid", "left_anti")
-                   .withColumn("_level", F.least(F.col("_level") + 1, F.lit(max_level))))
+                   .withColumn("_level", F.least(F.col("_level") + 2, F.lit(max_level))))
         again = (summary.filter(~F.col("_final"))
                  .select("_qid", F.least(next_level, F.lit(max_level)).alias("_level"))
                  .join(queries, "_qid"))
         pending = cut_lineage(again.unionByName(missing))
         if pending.isEmpty():
             break
-    return done[0].unionByName(*done[1:]) if len(done) > 1 else done[0]
+    return reduce(DataFrame.unionByName, done)
