@@ -10,17 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskatlas.operators import analysis, clean
-from riskatlas.session import read_table
+from riskatlas.session import read_table, spread_small_input
 
 
 def event_records(spark: SparkSession, root: str) -> DataFrame:
     """Raw event lines: the 58 feed fields as text plus ``source_file``."""
-    return read_table(spark, root, "event_records")
+    return spread_small_input(read_table(spark, root, "event_records"),
+                              "global_event_id", "source_url")
 
 
 def count_records(spark: SparkSession, root: str) -> DataFrame:
     """Raw counts lines: the 15 feed fields as text plus ``source_file``."""
-    return read_table(spark, root, "count_records")
+    return spread_small_input(read_table(spark, root, "count_records"),
+                              "cameo_event_ids", "source_urls")
 
 
 def clean_events(spark: SparkSession, root: str) -> DataFrame:

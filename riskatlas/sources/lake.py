@@ -68,7 +68,7 @@ def register_lake(spark: SparkSession, database: str, tables: dict[str, tuple[st
     results = None
     for name, (path, key) in tables.items():
         full = f"`{database}`.`{name}`"
-        if not spark.catalog.tableExists(name, database):
+        if not spark.catalog.tableExists(f"{database}.{name}"):
             spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
         spark.catalog.recoverPartitions(f"{database}.{name}")
         t = spark.table(full)
