@@ -46,6 +46,27 @@ def transform_counts(spark: SparkSession, raw_root: str, listing: DataFrame,
     return cleaned
 
 
+def transform_events(spark: SparkSession, raw_root: str, listing: DataFrame,
+                     lake_path: str, null_value: str | None = None) -> DataFrame:
+    """Batch job: convert the raw event files of days not yet converted.
+
+    As ``transform_counts``, for the events feed: pending by day against the
+    events lake's own partitions, tab-separated lines without a header,
+    cleaned into the 62-column table and written partitioned by
+    ``date_added``, replacing the written days whole.
+    """
+    pending = joins.pending_transforms(inventory.file_inventory(listing)).filter(
+        F.col("feed") == "events")
+    paths = [f"{raw_root.rstrip('/')}/{r.path}" for r in pending.select("path").collect()]
+    if not paths:
+        return spark.createDataFrame([], schemas.CLEAN_EVENTS_SCHEMA)
+    raw = tsv.read_events_tsv(spark, paths, null_value=null_value)
+    cleaned = cut_lineage(lake.check_schema(clean.clean_events(raw),
+                                            schemas.CLEAN_EVENTS_SCHEMA))
+    lake.write_partitioned(cleaned, lake_path, "date_added", mode="replace_days")
+    return cleaned
+
+
 def write_clean_lakes(spark: SparkSession, root: str, events_path: str,
                       counts_path: str) -> None:
     """Write the clean event lake (by ``date_added``) and counts lake (by

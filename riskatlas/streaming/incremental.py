@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskatlas import schemas
 from riskatlas.functions.columns import sum_or_zero
 from riskatlas.operators.analysis import analysis_events
-from riskatlas.operators.clean import clean_counts, clean_event_projection
+from riskatlas.operators.clean import clean_counts, clean_event_projection, clean_events
 from riskatlas.schemas import COUNT_RAW_SCHEMA, EVENT_RAW_SCHEMA
 from riskatlas.sources import lake
 
@@ -40,22 +40,33 @@ def _stored_lake(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def append_new_counts(batch: DataFrame, lake_path: str) -> None:
-    """Clean one batch of raw counts lines, drop the rows the lake already
-    holds and append the rest partitioned by ``date``.
+def append_new_rows(new: DataFrame, lake_path: str, key: str, columns: list[str]) -> None:
+    """Append the cleaned rows of one batch that the lake does not hold yet,
+    partitioned by ``key``.
 
-    The comparison is null-safe on all 15 columns and only reads the lake
-    days the batch touches.  A replayed batch therefore adds nothing, and a
-    row repeated in a later file is stored once.
+    The comparison is null-safe on every column and only reads the lake
+    partitions the batch touches.  A replayed batch therefore adds nothing,
+    and a row repeated in a later file is stored once.
     """
-    spark = batch.sparkSession
-    new = clean_counts(batch)
+    spark = new.sparkSession
     if _stored_lake(spark, lake_path) is not None:
-        days = new.select("date").distinct()
-        stored = lake.read_days(spark, lake_path, "date", days).select(*schemas.COUNT_FIELDS)
-        cond = [new[c].eqNullSafe(stored[c]) for c in schemas.COUNT_FIELDS]
+        days = new.select(key).distinct()
+        stored = lake.read_days(spark, lake_path, key, days).select(*columns)
+        cond = [new[c].eqNullSafe(stored[c]) for c in columns]
         new = new.join(stored, cond, "left_anti")
-    lake.write_partitioned(new.select(*schemas.COUNT_FIELDS), lake_path, "date", mode="append")
+    lake.write_partitioned(new.select(*columns), lake_path, key, mode="append")
+
+
+def append_new_counts(batch: DataFrame, lake_path: str) -> None:
+    """Clean one batch of raw counts lines and append the new rows by ``date``."""
+    append_new_rows(clean_counts(batch), lake_path, "date", schemas.COUNT_FIELDS)
+
+
+def append_new_events(batch: DataFrame, lake_path: str) -> None:
+    """Clean one batch of raw event lines and append the new rows by
+    ``date_added``."""
+    append_new_rows(clean_events(batch), lake_path, "date_added",
+                    schemas.CLEAN_EVENT_COLUMNS)
 
 
 def incremental_clean_counts(spark: SparkSession, raw_folder: str, lake_path: str,
@@ -73,6 +84,20 @@ def incremental_clean_counts(spark: SparkSession, raw_folder: str, lake_path: st
             .start())
 
 
+def incremental_clean_events(spark: SparkSession, raw_folder: str, lake_path: str,
+                             checkpoint: str, max_files_per_batch: int | None = None,
+                             null_value: str | None = None) -> StreamingQuery:
+    """Start the incremental event cleaning job over ``raw_folder`` (event
+    files have no header) and run it over the files present now."""
+    stream = _tsv_stream(spark, raw_folder, EVENT_RAW_SCHEMA, False, max_files_per_batch,
+                         null_value)
+    return (stream.writeStream
+            .foreachBatch(lambda df, _batch_id: append_new_events(df, lake_path))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start())
+
+
 def _overwrite_index(index_path: str):
     def write(df: DataFrame, _batch_id: int) -> None:
         # The complete index has one row per country; replacing it is
