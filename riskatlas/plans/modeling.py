@@ -14,7 +14,7 @@ from riskatlas.operators import features as feats
 from riskatlas.operators import knn, models, stats
 from riskatlas.operators.analysis import analysis_events
 from riskatlas.plans import inputs
-from riskatlas.session import scratch_path
+from riskatlas.session import cut_lineage, scratch_path
 from riskatlas.sources import files
 
 _SAVED_MODELS: dict[tuple[str, str], str] = {}
@@ -32,8 +32,11 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Feature rows with every feature and the label present, with split."""
-    return feats.model_rows(feature_table(spark, root))
+    """Feature rows with every feature and the label present, with split.
+
+    Materialised in the checkpoint folder: every model job reads these rows
+    several times (fit, predict, evaluate)."""
+    return cut_lineage(feats.model_rows(feature_table(spark, root)))
 
 
 def features_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +100,8 @@ def saved_risk_model(spark: SparkSession, root: str) -> str:
     if key not in _SAVED_MODELS:
         clean = inputs.clean_events(spark, root)
         dictionary = feats.country_dictionary(clean)
-        rows = feats.model_rows(feats.feature_table(analysis_events(clean), dictionary))
+        rows = cut_lineage(feats.model_rows(
+            feats.feature_table(analysis_events(clean), dictionary)))
         model = models.fit_gradient_boosting(rows)
         _SAVED_MODELS[key] = models.save_bundle(model, dictionary,
                                                 scratch_path(spark, "risk-model"))
