@@ -1,16 +1,45 @@
 """Loading the feed's tables from a folder and deriving the shared tables.
 
-A folder holds one Parquet dataset per table (``<name>.parquet``).  The
-derived tables are lazy plans: each job that uses them gets one Catalyst plan
-from the scan to its result, so filters and column pruning reach the scan.
+A folder holds one Parquet dataset per table (``<name>.parquet``).  The clean
+event and counts tables are built from the raw lines once per session and
+folder and written as date-partitioned Parquet lakes under the checkpoint
+folder, exactly as the transform jobs do; every analysis job then reads the
+lake, so its filters and column selections reach a columnar scan instead of
+re-running the whole-row de-duplication.  ``refresh`` forgets the lakes of a
+folder whose raw tables have changed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from riskatlas import schemas
 from riskatlas.operators import analysis, clean
-from riskatlas.session import read_table, spread_small_input
+from riskatlas.session import read_table, scratch_path, spread_small_input
+from riskatlas.sources import lake
+
+_LAKES: dict[tuple[str, str, str], str] = {}
+
+
+def _lake(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame],
+          key: str, schema: StructType) -> DataFrame:
+    slot = (spark.sparkContext.applicationId, root, name)
+    if slot not in _LAKES:
+        path = scratch_path(spark, f"lake-{name}")
+        lake.write_partitioned(build(), path, key)
+        _LAKES[slot] = path
+    stored = spark.read.parquet(_LAKES[slot])
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def refresh(spark: SparkSession, root: str) -> None:
+    """Forget the clean lakes built from ``root`` in this session."""
+    for slot in [s for s in _LAKES if s[:2] == (spark.sparkContext.applicationId, root)]:
+        del _LAKES[slot]
 
 
 def event_records(spark: SparkSession, root: str) -> DataFrame:
@@ -26,13 +55,17 @@ def count_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_events(spark: SparkSession, root: str) -> DataFrame:
-    """The 62-column clean event table built from the raw lines."""
-    return clean.clean_events(event_records(spark, root))
+    """The 62-column clean event table, from its lake partitioned by
+    ``date_added`` (built from the raw lines on first use)."""
+    return _lake(spark, root, "events", lambda: clean.clean_events(event_records(spark, root)),
+                 "date_added", schemas.CLEAN_EVENTS_SCHEMA)
 
 
 def clean_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The 15-column clean counts table built from the raw lines."""
-    return clean.clean_counts(count_records(spark, root))
+    """The 15-column clean counts table, from its lake partitioned by
+    ``date`` (built from the raw lines on first use)."""
+    return _lake(spark, root, "gkg_counts", lambda: clean.clean_counts(count_records(spark, root)),
+                 "date", schemas.CLEAN_COUNTS_SCHEMA)
 
 
 def analysis_events(spark: SparkSession, root: str, root_value: int | None = 0) -> DataFrame:
