@@ -157,6 +157,4 @@ def knn_regression(train: DataFrame, test: DataFrame, k: int = 9,
                  .select("_qid", F.least(next_level, F.lit(max_level)).alias("_level"))
                  .join(queries, "_qid"))
         pending = cut_lineage(again.unionByName(missing))
-        if pending.isEmpty():
-            break
     return reduce(DataFrame.unionByName, done)

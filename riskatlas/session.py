@@ -45,9 +45,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     SQL warehouse folder, which is shared storage on a cluster as well.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured.rstrip("/")
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     root = f"{warehouse}/_checkpoints"
     sc.setCheckpointDir(root)
