@@ -21,31 +21,27 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 DESCRIBE_COLUMNS = ["column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"]
 
 
-def _unpivot_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, value double) rows, nulls dropped."""
+def _long_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, value double) rows, one per input row and column."""
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
         for c in columns]))
-    return (df.select(pairs.alias("p")).select("p.column_name", "p.value")
-            .filter(F.col("value").isNotNull()))
+    return df.select(pairs.alias("p")).select("p.column_name", "p.value")
+
+
+def _unpivot_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, value double) rows, nulls dropped."""
+    return _long_numeric(df, columns).filter(F.col("value").isNotNull())
 
 
 def _moments(df: DataFrame, columns: list[str]) -> DataFrame:
-    """count, mean, sample std, min and max of each column in one pass."""
-    aggs = []
-    for c in columns:
-        v = F.col(c).cast("double")
-        aggs += [F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
-                 F.stddev_samp(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"),
-                 F.max(v).alias(f"{c}__max")]
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 F.col(f"{c}__count").alias("count"), F.col(f"{c}__mean").alias("mean"),
-                 F.col(f"{c}__std").alias("std"), F.col(f"{c}__min").alias("min"),
-                 F.col(f"{c}__max").alias("max"))
-        for c in columns])
-    return wide.select(F.inline(rows))
+    """count, mean, sample std, min and max of each column, as one grouped
+    aggregate over the unpivoted values (one partial state per column and
+    task); a column of nulls only gets count 0."""
+    v = F.col("value")
+    return _long_numeric(df, columns).groupBy("column_name").agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
 
 
 def describe(df: DataFrame, columns: list[str]) -> DataFrame:

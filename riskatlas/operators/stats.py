@@ -18,30 +18,30 @@ def correlation_matrix(df: DataFrame, columns: list[str] = CORRELATION_COLUMNS)
     """Pearson r of every ordered pair of columns, each pair over the rows
     where both are present; null for a constant column or fewer than two rows.
 
-    All pairs come from one aggregate pass over the data.
+    Each row is expanded into one entry per column pair, with both values
+    masked unless both are present, and one grouped aggregate computes every
+    pair's covariance and deviations; the partial aggregate keeps one state
+    per pair and task, so the expansion is never shuffled.
     """
-    aggs = []
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    for i, j in pairs:
-        a, b = columns[i], columns[j]
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x = F.when(both, F.col(a).cast("double"))
-        y = F.when(both, F.col(b).cast("double"))
-        sx, sy = F.stddev_samp(x), F.stddev_samp(y)
-        if i == j:
-            r = F.when(sx > 0, F.lit(1.0))
-        else:
-            r = F.try_divide(F.covar_samp(x, y), sx * sy)
-        aggs.append(r.alias(f"r_{i}_{j}"))
-    wide = df.agg(*aggs)
     entries = []
     for i, j in pairs:
-        entries.append(F.struct(F.lit(columns[i]).alias("a"), F.lit(columns[j]).alias("b"),
-                                F.col(f"r_{i}_{j}").alias("r")))
-        if i != j:
-            entries.append(F.struct(F.lit(columns[j]).alias("a"), F.lit(columns[i]).alias("b"),
-                                    F.col(f"r_{i}_{j}").alias("r")))
-    return wide.select(F.inline(F.array(*entries)))
+        a, b = F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double")
+        both = a.isNotNull() & b.isNotNull()
+        entries.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                                F.when(both, a).alias("x"), F.when(both, b).alias("y")))
+    moments = (df.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
+               .groupBy("i", "j")
+               .agg(F.covar_samp("x", "y").alias("cov"), F.stddev_samp("x").alias("sx"),
+                    F.stddev_samp("y").alias("sy")))
+    r = (F.when(F.col("i") == F.col("j"), F.when(F.col("sx") > 0, F.lit(1.0)))
+         .otherwise(F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))))
+    names = F.array(*[F.lit(c) for c in columns])
+    both_orders = F.array(
+        F.struct(names[F.col("i")].alias("a"), names[F.col("j")].alias("b")),
+        F.struct(names[F.col("j")].alias("a"), names[F.col("i")].alias("b")))
+    return (moments.select(F.explode(F.array_distinct(both_orders)).alias("ab"), r.alias("r"))
+            .select("ab.a", "ab.b", "r"))
 
 
 def target_correlations(matrix: DataFrame, target: str = LABEL) -> DataFrame:
