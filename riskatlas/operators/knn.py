@@ -9,7 +9,9 @@ a coarser grid whose cell width covers that distance (or, lacking k
 candidates, twice the width).  Each round is a join plus a per-row top-k,
 which Spark limits per partition before shuffling.  Train rows with
 identical features are first cut to the k with the smallest keys, because no
-more of them can ever be chosen.
+more of them can ever be chosen, and a cell holding many train rows is split
+on the next three widest features, with the exactness test then also
+measured against the faces of the sub-cell block.
 
 The approximate mode stops as soon as a row has k candidates.
 """
@@ -27,13 +29,18 @@ from riskatlas.session import cut_lineage
 
 GRID_DIMS = 3
 TARGET_PER_CELL = 8.0
+# Train rows above which a cell is split on the second-tier features.
+DENSE_CELL = 256
+# Sub-cell key of rows in cells that are not split.
+WHOLE_CELL = -(2 ** 62)
 MAX_ROUNDS = 64
 
 
 def _grid_plan(train: DataFrame, test: DataFrame,
-               features: list[str]) -> tuple[list[str], float, float]:
-    """Grid features, base cell width, and the diameter of the box holding
-    every train and test row.
+               features: list[str]) -> tuple[list[str], list[str], float, float]:
+    """Grid features, second-tier grid features (used inside dense cells),
+    base cell width, and the diameter of the box holding every train and
+    test row.
 
     The grid uses the features whose central 90% of train values spans the
     widest range (a heavy tail does not make a feature look wide), and a cell
@@ -49,7 +56,8 @@ def _grid_plan(train: DataFrame, test: DataFrame,
         for f in features]).first()
     n = max(int(row["n"]), 1)
     spread = {f: (float(row[f][1]) - float(row[f][0])) if row[f] else 0.0 for f in features}
-    dims = [f for f in sorted(features, key=lambda f: -spread[f]) if spread[f] > 0][:GRID_DIMS]
+    ranked = [f for f in sorted(features, key=lambda f: -spread[f]) if spread[f] > 0]
+    dims, inner = ranked[:GRID_DIMS], ranked[GRID_DIMS:2 * GRID_DIMS]
     if not dims:
         dims = features[:1]
         spread[dims[0]] = 1.0
@@ -57,7 +65,15 @@ def _grid_plan(train: DataFrame, test: DataFrame,
     width = max((TARGET_PER_CELL * volume / n) ** (1.0 / len(dims)), 1e-9)
     diameter = math.sqrt(sum((float(box[f"{f}__hi"] or 0) - float(box[f"{f}__lo"] or 0)) ** 2
                              for f in features))
-    return dims, width, diameter
+    return dims, inner, width, diameter
+
+
+def _faces(cols: list[str], cell_w: F.Column) -> F.Column:
+    """Distance from the row to the nearest face of its 3 x 3 x ... block of
+    cells along ``cols``."""
+    return F.least(*[F.least(F.col(f"q_{d}") - (F.floor(F.col(f"q_{d}") / cell_w) - 1) * cell_w,
+                             (F.floor(F.col(f"q_{d}") / cell_w) + 2) * cell_w - F.col(f"q_{d}"))
+                     for d in cols])
 
 
 def _sq_distance(features: list[str]) -> F.Column:
@@ -80,7 +96,7 @@ def knn_regression(train: DataFrame, test: DataFrame, k: int = 9,
     ``mean_distance`` (mean distance to the chosen rows), plus the test
     columns named in ``carry``.
     """
-    dims, width, diameter = _grid_plan(train, test, features)
+    dims, inner, width, diameter = _grid_plan(train, test, features)
 
     # At most k train rows per distinct feature vector can ever be chosen.
     same = Window.partitionBy(*features).orderBy(F.col("event_id").asc_nulls_last(),
@@ -109,33 +125,55 @@ def knn_regression(train: DataFrame, test: DataFrame, k: int = 9,
         if not levels:
             break
         cell_w = F.pow(F.lit(2.0), F.col("_level")) * F.lit(width)
-        # Train rows placed on the grid of every level still in use.
+        keys = ["_level"] + [f"_c{i}" for i in range(len(dims))]
+        sub_keys = [f"_s{i}" for i in range(len(inner))]
+        # Train rows placed on the grid of every level still in use.  A cell
+        # holding more than DENSE_CELL rows is split further on the next
+        # widest features, so a crowded cell is not compared whole with
+        # every row near it.
         placed = (points.withColumn("_level", F.explode(F.array(*[F.lit(v) for v in levels])))
                   .select("*", *[F.floor(F.col(f"t_{d}") / cell_w).alias(f"_c{i}")
-                                 for i, d in enumerate(dims)]))
-        # Each pending row asks for the 3 x 3 x 3 block around its own cell.
+                                 for i, d in enumerate(dims)],
+                          *[F.floor(F.col(f"t_{d}") / cell_w).alias(f"_s{i}")
+                            for i, d in enumerate(inner)]))
+        cells = (placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
+                 .select(*keys, (F.col("_cnt") > DENSE_CELL).alias("_dense")))
+        placed = placed.join(cells, keys).select(
+            "t_id", "t_label", *[f"t_{f}" for f in features], *keys,
+            *[F.when(F.col("_dense"), F.col(k)).otherwise(F.lit(WHOLE_CELL)).alias(k)
+              for k in sub_keys])
+        # Each pending row asks for the 3 x 3 x 3 block around its own cell,
+        # and inside a dense cell for the block of sub-cells around it.
         around = pending
         for i, d in enumerate(dims):
             around = around.withColumn(
                 f"_c{i}", F.explode(F.sequence(F.floor(F.col(f"q_{d}") / cell_w) - 1,
                                                F.floor(F.col(f"q_{d}") / cell_w) + 1)))
-        keys = ["_level"] + [f"_c{i}" for i in range(len(dims))]
-        # Distance from the row to the nearest face of its block along the
-        # grid features: no train row outside the block is closer than that.
-        margin = F.least(*[F.least(F.col(f"q_{d}") - (F.floor(F.col(f"q_{d}") / cell_w) - 1)
-                                   * cell_w,
-                                   (F.floor(F.col(f"q_{d}") / cell_w) + 2) * cell_w
-                                   - F.col(f"q_{d}")) for d in dims])
-        around = around.withColumn("_margin", margin)
-        cand = around.join(placed, keys).select(
-            "_qid", "q_id", "_level", "_margin", "t_id", "t_label",
+        around = around.join(cells, keys)
+        for i, d in enumerate(inner):
+            around = around.withColumn(f"_s{i}", F.explode(F.when(
+                F.col("_dense"), F.sequence(F.floor(F.col(f"q_{d}") / cell_w) - 1,
+                                            F.floor(F.col(f"q_{d}") / cell_w) + 1))
+                .otherwise(F.array(F.lit(WHOLE_CELL)))))
+        cand = around.join(placed, keys + sub_keys).select(
+            "_qid", "q_id", "_level", "t_id", "t_label",
             _sq_distance(features).alias("_d2"), *carry)
         order = Window.partitionBy("_qid").orderBy("_d2", F.col("t_id").asc_nulls_last(),
                                                    F.col("t_label").asc_nulls_last())
         best = (cand.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= k))
-        summary = best.groupBy("_qid", "q_id", "_level", "_margin", *carry).agg(
+        summary = best.groupBy("_qid", "q_id", "_level", *carry).agg(
             F.count(F.lit(1)).alias("_n"), F.max("_d2").alias("_far"),
             F.avg("t_label").alias("prediction"), F.avg(F.sqrt("_d2")).alias("mean_distance"))
+        # No train row outside the examined cells is nearer than the nearest
+        # face of the block (and, when a dense cell was split, of the block
+        # of sub-cells).
+        split = around.groupBy("_qid").agg(F.max("_dense").alias("_split"))
+        coords = queries.select("_qid", *[f"q_{d}" for d in dims + inner])
+        summary = summary.join(split, "_qid").join(coords, "_qid")
+        block = _faces(dims, cell_w)
+        margin = (F.when(F.col("_split"), F.least(block, _faces(inner, cell_w))).otherwise(block)
+                  if inner else block)
+        summary = summary.withColumn("_margin", margin)
         enough = F.col("_n") >= needed
         final = enough if not exact else (
             enough & ((F.sqrt("_far") < F.col("_margin")) | (F.col("_level") >= max_level)))

@@ -137,3 +137,26 @@ def test_regression_metrics_formula(spark):
     got = {r.model: (r.n, r.mse, r.r2) for r in models.regression_metrics(df).collect()}
     assert got["m"] == (2, 0.5, pytest.approx(0.5))
     assert got["c"][2] is None
+
+
+def test_knn_splits_a_crowded_cell_and_stays_exact(spark, monkeypatch):
+    # A third of the train rows share their three widest features and differ
+    # only in the others, so they crowd one grid cell.
+    monkeypatch.setattr(knn, "DENSE_CELL", 16)
+    rnd = random.Random(11)
+    rows = built_rows(300, 7, clustered=False)
+    crowd = []
+    for i in range(150):
+        row = dict(rows[0], event_id=1000 + i, **{LABEL: float(rnd.randint(-50, 50))})
+        for f in FEATURES[3:]:
+            row[f] = float(rnd.randint(0, 40))
+        crowd.append(row)
+    rows = rows + crowd
+    train, test = rows[::2], rows[1::2]
+    schema = "event_id long, " + ", ".join(f"{f} double" for f in FEATURES) + f", {LABEL} double"
+    cols = ["event_id"] + FEATURES + [LABEL]
+    tdf = spark.createDataFrame([[r[c] for c in cols] for r in train], schema)
+    qdf = spark.createDataFrame([[r[c] for c in cols] for r in test], schema)
+    got = {r.event_id: r.prediction for r in knn.knn_regression(tdf, qdf, k=9).collect()}
+    want = brute_force(train, test, 9)
+    assert all(got[i] == pytest.approx(want[i][0]) for i in want)
