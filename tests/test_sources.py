@@ -147,3 +147,15 @@ def test_lake_replaces_days_so_reruns_add_nothing(spark, scratch_dir):
         ("gkg_counts", 1, 2)]
     again = lake.register_lake(spark, "riskatlas_test_lake", {"gkg_counts": (path, "date")})
     assert again.collect() == out.collect()
+
+
+def test_managed_table_when_its_folder_is_already_taken(spark):
+    from riskatlas.operators.curate import save_table
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").replace("file:", "")
+    os.makedirs(f"{warehouse}/taken_table", exist_ok=True)
+    write(f"{warehouse}/taken_table/other.txt", "written by someone else\n")
+    df = spark.createDataFrame([(1, "a")], "id long, v string")
+    table = save_table(df, "taken_table")
+    assert table.collect() == df.collect()
+    with open(f"{warehouse}/taken_table/other.txt", encoding="utf-8") as fh:
+        assert fh.read() == "written by someone else\n"
