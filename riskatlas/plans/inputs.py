@@ -36,6 +36,18 @@ def _lake(spark: SparkSession, root: str, name: str, build: Callable[[], DataFra
     return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def use_lakes(spark: SparkSession, root: str, events_path: str | None = None,
+              counts_path: str | None = None) -> None:
+    """Point the jobs over ``root`` at clean lakes that already exist (for
+    example those written by the transform jobs), so that nothing is
+    rebuilt from the raw lines."""
+    app = spark.sparkContext.applicationId
+    if events_path:
+        _LAKES[(app, root, "events")] = events_path
+    if counts_path:
+        _LAKES[(app, root, "gkg_counts")] = counts_path
+
+
 def refresh(spark: SparkSession, root: str) -> None:
     """Forget the clean lakes built from ``root`` in this session."""
     for slot in [s for s in _LAKES if s[:2] == (spark.sparkContext.applicationId, root)]:

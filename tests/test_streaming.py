@@ -73,3 +73,14 @@ def test_streaming_index_counts_repeated_lines_once(spark, scratch_dir):
     whole = spark.read.schema(schemas.EVENT_RAW_SCHEMA).option("sep", "\t").csv(raw)
     batch = aggregates.country_risk_index(analysis.analysis_events(clean.clean_events(whole)))
     assert {r.country: r.risk_index for r in batch.collect()} == got
+
+
+def test_jobs_can_read_an_existing_lake(spark, sf_tiny, scratch_dir):
+    from riskatlas.plans import inputs, lake_jobs, reports
+    events, counts = f"{scratch_dir}/events", f"{scratch_dir}/counts"
+    lake_jobs.write_clean_lakes(spark, sf_tiny, events, counts)
+    root = f"{sf_tiny}/"
+    inputs.use_lakes(spark, root, events, counts)
+    got = sorted(tuple(r) for r in reports.country_risk_index(spark, root).collect())
+    want = sorted(tuple(r) for r in reports.country_risk_index(spark, sf_tiny).collect())
+    assert got == want
