@@ -27,40 +27,69 @@ MAX_REMEMBERED_WORDS = 600_000
 BATCH_TEXTS = 256
 
 
+class _WordNumbers(dict):
+    """Numbers words in the order they are first asked for, and lists new ones."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+
 class WordEncoder:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.numbers, self.ids = _WordNumbers(), []
 
     def _plain(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words in one text and cut its tokens at the words' starts."""
+    def _mixed(self, words: list[bytes]) -> list[bytes]:
+        """Encode words of any kind in one text and cut its tokens at their starts."""
         texts = [w.decode() for w in words]
         encoding = self.tokenizer.encode("\n".join(texts), add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4")
+        packed = np.array(encoding.ids, "<u4").tobytes()
         at = np.array(encoding.offsets, np.int64).reshape(-1, 2)[:, 0]
-        starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        cuts = np.searchsorted(at, starts).tolist()
-        packed = ids.tobytes()
-        self.known.update(zip(words, (packed[4 * a:4 * b] for a, b in zip(cuts, cuts[1:]))))
+        cuts = np.searchsorted(at, np.cumsum([0, *(len(t) + 1 for t in texts)])).tolist()
+        return [packed[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])]
+
+    def _learn(self) -> None:
+        """Encode the new words.  One of ASCII letters alone is a single piece to
+        the tokenizer, so its merges apply directly, and a full stop or comma
+        after such a word is a piece of its own."""
+        tokenize, marks = self.tokenizer.model.tokenize, {m: self._plain(chr(m)) for m in b".,"}
+        found: list[bytes | None] = []
+        others = []
+        for word in self.numbers.new:
+            mark = marks.get(word[-1], b"")
+            letters = word[:-1] if mark else word
+            if letters.isalpha():
+                found.append(b"".join([t.id.to_bytes(4, "little") for t in tokenize(letters.decode())]) + mark)
+            else:
+                found.append(None)
+                others.append(word)
+        rest = iter(self._mixed(others) if others else ())
+        self.ids += [next(rest) if ids is None else ids for ids in found]
+        self.numbers.new.clear()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text.  Texts that may spell a special token are encoded
         directly, since its case and place matter."""
-        split = [None if "<|" in t else t.encode().lower().split() for t in texts]
-        if len(self.known) > MAX_REMEMBERED_WORDS:
-            self.known.clear()
-        new = set().union(*(w for w in split if w)).difference(self.known)
-        if new:
-            self._learn(sorted(new))
-        known = self.known
-        return [self._plain(t) if w is None else b"".join([known[x] for x in w])
-                for t, w in zip(texts, split)]
+        if len(self.numbers) > MAX_REMEMBERED_WORDS:
+            self.numbers, self.ids = _WordNumbers(), []
+        numbers = self.numbers
+        numbered = [None if "<|" in t else [numbers[w] for w in t.encode().lower().split()] for t in texts]
+        if numbers.new:
+            self._learn()
+        ids = self.ids
+        return [self._plain(t) if n is None else b"".join([ids[k] for k in n]) for t, n in zip(texts, numbered)]
 
 
 @lru_cache(maxsize=2)
