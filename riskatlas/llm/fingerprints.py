@@ -24,6 +24,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskatlas.llm.batches import in_small_batches
+
 MIN_CHUNK, USUAL_CHUNK, MAX_CHUNK = 16, 64, 256
 STRICT_BITS, LOOSE_BITS = 8, 4
 DIGEST_CHARS = 12
@@ -118,5 +120,5 @@ def with_fingerprints(docs: DataFrame, text: str = "text",
 
     found = compare(F.col(text), *(F.col(c) for c in others))
     names = ["fingerprint", *(f"{c}_{k}" for c in others for k in ("fingerprint", "containment"))]
-    packed = docs.withColumn("_chunk_prints", found)
+    packed = in_small_batches(docs).withColumn("_chunk_prints", found)
     return packed.withColumns({n: F.col("_chunk_prints")[n] for n in names}).drop("_chunk_prints")

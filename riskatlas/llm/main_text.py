@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskatlas.llm.batches import in_small_batches
 from riskatlas.llm.html_blocks import Block, text_blocks
 from riskatlas.llm.page_layouts import random_layout
 
@@ -165,4 +166,4 @@ def with_main_text(pages: DataFrame, html: str = "html", name: str = "main_text"
         return pd.Series([" ".join(b.text for b, main in zip(page, labels) if main)
                           for page, labels in zip(blocks, label_blocks(blocks, params))], dtype=object)
 
-    return pages.withColumn(name, extract(F.col(html)))
+    return in_small_batches(pages).withColumn(name, extract(F.col(html)))

@@ -20,6 +20,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskatlas.session import cut_lineage
+
 BLOCKS_PER_SOURCE = 1024
 
 
@@ -89,7 +91,7 @@ def plan_mixture(docs: DataFrame, targets: DataFrame, n_shards: int, size: str =
     passes = F.floor(F.col("target") / F.col("all_words"))
     rest = F.col("target") - passes * F.col("all_words")
     draws = passes + (F.col("until") - F.col("words") / 2 < rest).cast("long")
-    drawn = blocks.select("_source", "_block", "place", "n_blocks", draws.alias("draws"))
+    drawn = cut_lineage(blocks.select("_source", "_block", "place", "n_blocks", draws.alias("draws")))
 
     quotas = drawn.groupBy("_source").agg(F.sum("draws").alias("quota")).orderBy("_source").collect()
     split = split_quotas([r["quota"] for r in quotas], n_shards, seed) if quotas else []

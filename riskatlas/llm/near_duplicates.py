@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskatlas.llm.batches import in_small_batches
 from riskatlas.llm.components import connected_components
 from riskatlas.session import cut_lineage
 
@@ -52,7 +53,7 @@ def with_simhash(docs: DataFrame, text: str = "text", shingle_words: int = SHING
         prints = np.array([simhash(t, shingle_words) for t in texts], np.uint64)
         return pd.Series(prints.view(np.int64))
 
-    return docs.withColumn(name, hashed(F.col(text)))
+    return in_small_batches(docs).withColumn(name, hashed(F.col(text)))
 
 
 def simhash_links(prints: DataFrame) -> DataFrame:
@@ -96,7 +97,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     """
     prints = cut_lineage(with_simhash(docs.select(
         F.col(id_column), F.col(text).alias("_text")), "_text", shingle_words).drop("_text"))
-    distinct = prints.groupBy("simhash").agg(F.min(id_column).alias("first_id"))
+    # Each fingerprint grows into many keys, so they stay spread over all partitions.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = prints.groupBy("simhash").agg(F.min(id_column).alias("first_id")).repartition(
+        partitions, "simhash")
     roots = connected_components(simhash_links(distinct))
     named = distinct.join(roots, F.col("simhash") == F.col("node"), "left").select(
         "simhash", "first_id", F.coalesce("component", "simhash").alias("root"))

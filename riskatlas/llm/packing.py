@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from riskatlas.llm.batches import in_small_batches
+
 MAX_LENGTH = 2048
 END_ID = 1
 MAX_REMEMBERED_WORDS = 600_000
@@ -131,6 +133,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, text: str = "text",
 
     new = ("ids", "start", "length", "doc_tokens", "bucket", "sequence_id")
     kept = [F.col(c) for c in docs.columns if c != text and c not in new]
-    cut = docs.select(*kept, F.explode(pieces(F.col(text))).alias("_piece"))
+    cut = in_small_batches(docs).select(*kept, F.explode(pieces(F.col(text))).alias("_piece"))
     return cut.select(*kept, "_piece.*", F.log2("_piece.length").cast("int").alias("bucket"),
                       F.monotonically_increasing_id().alias("sequence_id"))

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskatlas.llm.batches import in_small_batches
+
 KINDS = ("email", "ip", "card", "phone", "iban", "ssn")
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
@@ -123,7 +125,7 @@ def with_private_data(docs: DataFrame, text: str = "text") -> DataFrame:
         return pd.Series([[dict(zip(("kind", "start", "end", "score"), s)) for s in find_spans(t)]
                           for t in texts], dtype=object)
 
-    return docs.withColumn("private_spans", spans(F.col(text)))
+    return in_small_batches(docs).withColumn("private_spans", spans(F.col(text)))
 
 
 def redact_private_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -132,4 +134,4 @@ def redact_private_data(docs: DataFrame, text: str = "text") -> DataFrame:
     def redacted(texts: pd.Series) -> pd.Series:
         return pd.Series([redact(t, find_spans(t)) for t in texts], dtype=object)
 
-    return docs.withColumn(text, redacted(F.col(text)))
+    return in_small_batches(docs).withColumn(text, redacted(F.col(text)))

@@ -15,6 +15,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskatlas.llm.batches import in_small_batches
+
 WHITE_SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 10
@@ -103,5 +105,5 @@ def with_quality(docs: DataFrame, text: str = "text") -> DataFrame:
         packer = zstandard.ZstdCompressor(level=3)
         return pd.DataFrame([assess(t, packer) for t in texts], columns=list(COLUMNS))
 
-    packed = docs.withColumn("_quality", assessed(F.col(text)))
+    packed = in_small_batches(docs).withColumn("_quality", assessed(F.col(text)))
     return packed.withColumns({n: F.col("_quality")[n] for n in COLUMNS}).drop("_quality")

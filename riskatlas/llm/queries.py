@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskatlas.llm import (
     main_text, mixing, near_duplicates, packing, private_data, quality, sharding, toxicity, web_archive,
 )
-from riskatlas.session import read_table, scratch_path
+from riskatlas.session import cut_lineage, read_table, scratch_path
 
 N_SHARDS = 8
 MIX_WEIGHTS = (3, 1, 2)
@@ -94,8 +94,8 @@ def planned_mixture(docs: DataFrame) -> DataFrame:
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words of every document that the mixture takes, beside its source's target."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", "text").withColumn(
-        "size", mixing.count_words()).drop("text")
+    docs = cut_lineage(read_table(spark, sf_dir, "documents").select(
+        "doc_id", "source", mixing.count_words().alias("size")))
     targets = mixture_targets(docs)
     planned = mixing.plan_mixture(docs, targets, N_SHARDS).alias("d")
     same = F.col("d.source").eqNullSafe(F.col("t.source"))

@@ -38,13 +38,13 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, key: str = "doc_id",
     totals = sizes.groupBy("_range").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
     totals = totals.select("_range", *(
         F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("bytes", "n")))
-    whole = sizes.agg(F.sum("size").alias("all_bytes"))
+    all_bytes = sizes.agg(F.sum("size")).first()[0] or 1
     inside = Window.partitionBy("_range").orderBy(*order)
     end = F.col("bytes_before") + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0))
     # Twice the offset of the row's middle, so that it stays a whole number.
     middle = 2 * end - F.col("size")
-    shard = F.floor(middle * n_shards / (2 * F.col("all_bytes"))).cast("int")
-    placed = sizes.join(F.broadcast(totals), "_range").join(F.broadcast(whole)).select(
+    shard = F.floor(middle * n_shards / (2 * all_bytes)).cast("int")
+    placed = sizes.join(F.broadcast(totals), "_range").select(
         "_place", shard.alias("shard"),
         (F.col("n_before") + F.row_number().over(inside) - 1).alias("rank"))
     placed = cut_lineage(placed)

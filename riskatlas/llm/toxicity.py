@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskatlas.llm.batches import in_small_batches
+
 # Bounds of the training sample, in documents.
 MAX_TOXIC, MAX_UNLABELLED = 6_000, 12_000
 MIN_TOXIC_DOCS_OF_WORD = 4
@@ -133,4 +135,4 @@ def with_toxicity(docs: DataFrame, model: WordModel, text: str = "text",
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(word_hashes(t)) for t in texts], dtype="float64")
 
-    return docs.withColumn(name, score(F.col(text)))
+    return in_small_batches(docs).withColumn(name, score(F.col(text)))
