@@ -26,7 +26,7 @@ from riskatlas.llm.batches import in_small_batches
 # Bounds of the training sample, in documents.
 MAX_TOXIC, MAX_UNLABELLED = 6_000, 12_000
 MIN_TOXIC_DOCS_OF_WORD = 4
-ROUNDS, STEP, SPARSITY = 400, 0.15, 2e-4
+ROUNDS, STEP, SPARSITY = 200, 0.2, 4e-5
 
 TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
