@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 DIGITS_ONLY = "^[0-9]+$"
 NO_DIGITS = "^[^0-9]+$"
+# A finite decimal number: optional sign, digits with an optional fraction
+# (or a bare fraction), optional exponent.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def parse_yyyymmdd(c: Column | str) -> Column:
@@ -22,9 +25,13 @@ def parse_yyyymmdd(c: Column | str) -> Column:
 
 
 def try_number(c: Column | str, type_name: str) -> Column:
-    """Numeric text to ``type_name``, null when it is not a number of that type."""
+    """Numeric text to ``type_name``, null when it is not a finite number of that
+    type.  Spark itself also reads ``1d``, ``NaN`` and ``Infinity`` as doubles."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.try_cast(type_name)
+    value = c.try_cast(type_name)
+    if type_name not in ("double", "float"):
+        return value
+    return F.when(F.trim(c).rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def empty_to_null(c: Column | str) -> Column:
@@ -70,38 +77,3 @@ def calendar_features(df: DataFrame, date_col: str) -> DataFrame:
         "day_of_week": F.weekday(d),
         "day_of_year": F.dayofyear(d),
     })
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename columns by mapping old name to new name."""
-    return df.withColumnsRenamed(mapping)
-
-
-def rename_by_position(df: DataFrame, names: list[str]) -> DataFrame:
-    """Give the columns new names by position."""
-    return df.toDF(*names)
-
-
-def project_columns(df: DataFrame, keep: list[str] | None = None,
-                    drop: list[str] | None = None) -> DataFrame:
-    """Keep listed columns (in that order), or drop listed ones."""
-    if keep is not None:
-        df = df.select(*keep)
-    if drop:
-        df = df.drop(*drop)
-    return df
-
-
-def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    """Rows whose ``column`` equals ``value`` (null never matches)."""
-    return df.filter(F.col(column) == F.lit(value))
-
-
-def drop_missing(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows with a value in every listed column."""
-    return df.na.drop(how="any", subset=columns)
-
-
-def rows_missing(df: DataFrame, column: str) -> DataFrame:
-    """Rows with no value in ``column``; the complement of ``drop_missing``."""
-    return df.filter(F.col(column).isNull())

@@ -11,12 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskatlas.functions.columns import DECIMAL_PATTERN
 from riskatlas.schemas import FEATURES
 
-# A finite decimal number: optional sign, digits with an optional fraction
-# (or a bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
 EMPTY = "empty"
 WRONG_LENGTH = "wrong length"
 NOT_NUMERIC = "not numeric"
@@ -60,8 +57,12 @@ def extract_risk(df: DataFrame, response: str = "response",
     """
     r = F.col(response)
     first = F.get_json_object(r, "$[0]")
-    usable = (F.coalesce(F.json_array_length(r), F.lit(0)) >= 1) & \
-        F.coalesce(first.rlike(r"^\s*\{"), F.lit(False))
+    # Inside one more array, anything after the answer's own array is an error
+    # or a second element.
+    whole = F.try_parse_json(F.concat(F.lit("["), r, F.lit("]")))
+    kind = F.schema_of_variant(F.try_variant_get(whole, "$[0][0]", "variant"))
+    usable = F.coalesce(kind.startswith("OBJECT"), F.lit(False)) & \
+        F.try_variant_get(whole, "$[1]", "variant").isNull()
     has_risk = F.array_contains(F.json_object_keys(first), "risk")
     result = F.when(usable, F.when(F.coalesce(has_risk, F.lit(False)),
                                    F.get_json_object(first, "$.risk"))

@@ -2,8 +2,8 @@
 
 Link checks pre-aggregate each side to one row per id before the join, so a
 hot id (one event named by a third of all reports) is collapsed map-side and
-both join inputs have unique keys.  Dimension joins broadcast the dimension
-only after checking its size with a bounded count.
+both join inputs have unique keys.  Whether a dimension is broadcast is left to
+Spark, which knows its size.
 """
 
 from __future__ import annotations
@@ -15,20 +15,6 @@ from riskatlas import schemas
 from riskatlas.functions.columns import parse_yyyymmdd
 from riskatlas.operators.aggregates import country_names
 
-# Largest dimension that is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; a larger side is left to a
-    shuffle join (and to adaptive execution)."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def linked_event_id(c: Column | str) -> Column:
     """A counts row's linked event id as a bigint; text that is not a whole
     number (``''``, ``'x1'``) links to nothing."""
@@ -93,8 +79,8 @@ def quad_class_name(c: Column | str) -> Column:
 def label_codes(analysis: DataFrame, countries: DataFrame, codes: DataFrame) -> DataFrame:
     """Analysis events with country name, action description and quad-class
     name; left joins on de-duplicated dimensions, so rows never multiply."""
-    names = broadcast_if_bounded(country_names(countries))
-    descs = broadcast_if_bounded(event_descriptions(codes))
+    names = country_names(countries)
+    descs = event_descriptions(codes)
     out = (analysis
            .join(names, analysis["country"] == names["country_code"], "left")
            .join(descs, analysis["event_code"] == descs["cameo_code"], "left"))
@@ -105,7 +91,7 @@ def label_codes(analysis: DataFrame, countries: DataFrame, codes: DataFrame) ->
 def encode_country(df: DataFrame, dictionary: DataFrame, column: str = "country") -> DataFrame:
     """Attach ``country_num`` from the country dictionary, keeping unmatched
     rows (their number is null).  The dictionary has one row per country."""
-    d = broadcast_if_bounded(dictionary.withColumnRenamed("country", "_dict_country"))
+    d = dictionary.withColumnRenamed("country", "_dict_country")
     return (df.join(d, df[column] == d["_dict_country"], "left").drop("_dict_country"))
 
 

@@ -33,7 +33,6 @@ TARGET_PER_CELL = 8.0
 DENSE_CELL = 256
 # Sub-cell key of rows in cells that are not split.
 WHOLE_CELL = -(2 ** 62)
-MAX_ROUNDS = 64
 
 
 def _grid_plan(train: DataFrame, test: DataFrame,
@@ -120,7 +119,7 @@ def knn_regression(train: DataFrame, test: DataFrame, k: int = 9,
                               F.lit(None).cast("double").alias("prediction"),
                               F.lit(None).cast("double").alias("mean_distance"), *carry)
 
-    for _ in range(MAX_ROUNDS):
+    while True:
         levels = [r[0] for r in pending.select("_level").distinct().collect()]
         if not levels:
             break

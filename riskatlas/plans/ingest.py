@@ -12,15 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskatlas.operators import joins
+from riskatlas.session import cut_lineage
 from riskatlas.sources import archives, inventory, links
 
+INGESTED = "file_name string, file_date date, raw_path string, n_lines long"
+
 
 def landed_listing(spark: SparkSession, storage_root: str) -> DataFrame | None:
     """Listing of the files already under ``storage_root``, or None if the
     folder does not exist yet."""
     try:
         return inventory.list_storage(spark, storage_root).select("key")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -41,11 +46,16 @@ def ingest_feed(spark: SparkSession, feed: str, pages: DataFrame, listing: DataF
     already = landed_listing(spark, storage_root)
     if already is not None:
         seen = seen.unionByName(already)
-    pending = joins.pending_downloads(manifest, seen)
-    staged = archives.read_archives(spark, archive_folder)
-    staged = staged.withColumn("file_name", F.regexp_extract("path", "([^/]+)$", 1))
-    wanted = staged.join(pending.select("file_name", "file_date"), "file_name", "left_semi")
-    landed = archives.land_raw(archives.unzip_archives(wanted), storage_root, feed)
+    # Materialised, because the files landed below would make nothing pending.
+    pending = cut_lineage(joins.pending_downloads(manifest, seen))
+    staged = archives.read_archives(spark, archive_folder).select(
+        "path", F.regexp_extract("path", "([^/]+)$", 1).alias("file_name"))
+    # One path per pending archive; only these files are opened.
+    paths = [r.path for r in staged.join(pending, "file_name", "left_semi").collect()]
+    if not paths:
+        return spark.createDataFrame([], INGESTED)
+    lines = archives.unzip_archives(archives.read_archives(spark, paths), mark_empty=True)
+    landed = archives.land_raw(lines, storage_root, feed)
     return (landed.join(pending.select("file_name", "file_date"),
                         landed["archive"] == pending["file_name"])
             .select("file_name", "file_date", F.col("path").alias("raw_path"), "n_lines"))

@@ -19,21 +19,32 @@ from pyspark.sql.types import StructType
 
 from riskatlas import schemas
 from riskatlas.operators import analysis, clean
-from riskatlas.session import read_table, scratch_path, spread_small_input
+from riskatlas.session import read_table, scratch_path
 from riskatlas.sources import lake
 
 _LAKES: dict[tuple[str, str, str], str] = {}
 
 
-def _lake(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame],
-          key: str, schema: StructType) -> DataFrame:
+def _lake_path(spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame],
+               key: str) -> str:
     slot = (spark.sparkContext.applicationId, root, name)
     if slot not in _LAKES:
         path = scratch_path(spark, f"lake-{name}")
         lake.write_partitioned(build(), path, key)
         _LAKES[slot] = path
-    stored = spark.read.parquet(_LAKES[slot])
-    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return _LAKES[slot]
+
+
+def events_lake(spark: SparkSession, root: str) -> str:
+    """Folder of the clean event lake, built from the raw lines on first use."""
+    return _lake_path(spark, root, "events", lambda: clean.clean_events(event_records(spark, root)),
+                      "date_added")
+
+
+def counts_lake(spark: SparkSession, root: str) -> str:
+    """Folder of the clean counts lake, built from the raw lines on first use."""
+    return _lake_path(spark, root, "gkg_counts",
+                      lambda: clean.clean_counts(count_records(spark, root)), "date")
 
 
 def use_lakes(spark: SparkSession, root: str, events_path: str | None = None,
@@ -56,28 +67,27 @@ def refresh(spark: SparkSession, root: str) -> None:
 
 def event_records(spark: SparkSession, root: str) -> DataFrame:
     """Raw event lines: the 58 feed fields as text plus ``source_file``."""
-    return spread_small_input(read_table(spark, root, "event_records"),
-                              "global_event_id", "source_url")
+    return read_table(spark, root, "event_records")
 
 
 def count_records(spark: SparkSession, root: str) -> DataFrame:
     """Raw counts lines: the 15 feed fields as text plus ``source_file``."""
-    return spread_small_input(read_table(spark, root, "count_records"),
-                              "cameo_event_ids", "source_urls")
+    return read_table(spark, root, "count_records")
+
+
+def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    # Without its schema a lake that holds no row could not be read.
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def clean_events(spark: SparkSession, root: str) -> DataFrame:
-    """The 62-column clean event table, from its lake partitioned by
-    ``date_added`` (built from the raw lines on first use)."""
-    return _lake(spark, root, "events", lambda: clean.clean_events(event_records(spark, root)),
-                 "date_added", schemas.CLEAN_EVENTS_SCHEMA)
+    """The 62-column clean event table, from its lake partitioned by ``date_added``."""
+    return _stored(spark, events_lake(spark, root), schemas.CLEAN_EVENTS_SCHEMA)
 
 
 def clean_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The 15-column clean counts table, from its lake partitioned by
-    ``date`` (built from the raw lines on first use)."""
-    return _lake(spark, root, "gkg_counts", lambda: clean.clean_counts(count_records(spark, root)),
-                 "date", schemas.CLEAN_COUNTS_SCHEMA)
+    """The 15-column clean counts table, from its lake partitioned by ``date``."""
+    return _stored(spark, counts_lake(spark, root), schemas.CLEAN_COUNTS_SCHEMA)
 
 
 def analysis_events(spark: SparkSession, root: str, root_value: int | None = 0) -> DataFrame:

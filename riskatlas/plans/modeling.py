@@ -108,9 +108,11 @@ def saved_risk_model(spark: SparkSession, root: str) -> str:
     return _SAVED_MODELS[key]
 
 
-def load_risk_model(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame]:
-    """The saved risk model and its country dictionary."""
-    return models.load_bundle(spark, saved_risk_model(spark, root))
+def load_risk_model(spark: SparkSession, root: str,
+                    bundle: str | None = None) -> tuple[PipelineModel, DataFrame]:
+    """The risk model and its country dictionary saved in the folder ``bundle``;
+    without one, those of the model trained from the tables under ``root``."""
+    return models.load_bundle(spark, bundle or saved_risk_model(spark, root))
 
 
 def gradient_boosting(spark: SparkSession, root: str) -> DataFrame:

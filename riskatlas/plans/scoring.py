@@ -25,6 +25,8 @@ HIGH_RISK = "high risk"
 LOW_RISK = "low risk"
 UNKNOWN = "unknown"
 DEFAULT_SCORING_DAY = "2024-08-20"
+RESULTS_SCHEMA = ("event_id bigint, prediction double, risk_result string, run_id string, "
+                  "scored_day date")
 
 
 def parse_feature_text(spark: SparkSession, root: str) -> DataFrame:
@@ -49,9 +51,10 @@ def score_parsed(model: PipelineModel, parsed: DataFrame, key: str) -> DataFrame
     return scored.unionByName(rejected)
 
 
-def score_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Score every logged request body with the saved risk model."""
-    model, _ = modeling.load_risk_model(spark, root)
+def score_requests(spark: SparkSession, root: str, bundle: str | None = None) -> DataFrame:
+    """Score every logged request body with the risk model saved in ``bundle``,
+    or with one trained from the tables when none is given."""
+    model, _ = modeling.load_risk_model(spark, root, bundle)
     parsed = requests.parse_feature_text(read_table(spark, root, "risk_requests"),
                                          keep=("request_id",))
     return score_parsed(model, parsed, "request_id")
@@ -94,18 +97,21 @@ def append_results(results: DataFrame, path: str, day: str) -> DataFrame:
     (results.withColumn("scored_day", F.lit(day).cast("date"))
      .withColumn("run_id", F.lit(run_id))
      .write.mode("append").partitionBy("scored_day").parquet(path))
-    stored = results.sparkSession.read.parquet(path)
+    # A day without events writes no file, so the schema is stated.
+    stored = results.sparkSession.read.schema(RESULTS_SCHEMA).parquet(path)
     return (stored.filter((F.col("scored_day") == F.lit(day).cast("date"))
                           & (F.col("run_id") == run_id))
             .select("event_id", "prediction", "risk_result"))
 
 
 def score_events_daily(spark: SparkSession, root: str, day: str = DEFAULT_SCORING_DAY,
-                       threshold: float = 0.0, results_path: str | None = None) -> DataFrame:
-    """Daily job: score one day's events with the saved model and append a
-    risk label per event to the results table."""
+                       threshold: float = 0.0, results_path: str | None = None,
+                       bundle: str | None = None) -> DataFrame:
+    """Daily job: score one day's events and append a risk label per event to
+    the results table.  The model is the one saved in ``bundle``, or one trained
+    from the tables when none is given."""
     dt.date.fromisoformat(day)
-    model, dictionary = modeling.load_risk_model(spark, root)
+    model, dictionary = modeling.load_risk_model(spark, root, bundle)
     results = score_events(model, dictionary, inputs.clean_events(spark, root), day, threshold)
     path = results_path or f"{checkpoint_root(spark)}/risk_model_results"
     return append_results(results, path, day)

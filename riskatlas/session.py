@@ -69,20 +69,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread_small_input(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` over all cores when its scan yields
-    fewer partitions than there are cores (a few large, unsplittable files).
-
-    Row-by-row cleaning is CPU-bound, so a one-file input would otherwise be
-    cleaned by one task.  An input read as many partitions, as any large
-    dataset is, is returned unchanged and gains no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def table_path(root: str, name: str) -> str:
     """Path of input table ``name`` (one Parquet dataset) under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -8,10 +8,16 @@ files instead of one task writing it all.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskatlas.session import cut_lineage
+
 
 def check_schema(df: DataFrame, expected: StructType) -> DataFrame:
     """Raise ``ValueError`` unless ``df`` has exactly the expected column
@@ -39,20 +45,49 @@ def write_partitioned(df: DataFrame, path: str, key: str, mode: str = "replace_d
         raise ValueError(f"unknown write mode: {mode}")
 
 
-def read_lake(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
-    """Read a partitioned dataset, or some of its partition folders or part
-    files, keeping the partition column."""
-    if not paths:
-        return spark.read.parquet(root)
-    return spark.read.option("basePath", root).parquet(*paths)
+def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The lake at ``path``, or None if nothing was written there yet.  A lake
+    without any row is an empty table; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def missing_rows(new: DataFrame, path: str, key: str) -> DataFrame:
+    """The rows of ``new`` that the lake at ``path`` does not hold yet, compared
+    on every column, nulls alike.  Only the partitions that ``new`` touches are
+    read: their few distinct values become a filter on the partition column."""
+    stored = stored_rows(new.sparkSession, path, new.schema)
+    if stored is None:
+        return new
+    days = [r[0] for r in new.select(key).distinct().collect()]
+    touched = F.col(key).isin([d for d in days if d is not None])
+    if None in days:
+        touched = F.coalesce(touched, F.lit(False)) | F.col(key).isNull()
+    stored = stored.where(touched)
+    return new.join(stored, [new[c].eqNullSafe(stored[c]) for c in new.columns], "left_anti")
+
+
+def store_days(new: DataFrame, path: str, key: str, days: list[dt.date]) -> None:
+    """Store converted rows: the partitions of ``days`` are replaced, and rows of
+    any other partition, undated ones included, are added to what is there unless
+    stored already.  So a rerun changes nothing and no earlier row is lost."""
+    own = F.coalesce(F.col(key).isin(days), F.lit(False))
+    others = cut_lineage(missing_rows(new.where(~own), path, key))
+    write_partitioned(new.where(own), path, key)
+    write_partitioned(others, path, key, mode="append")
+
+
+def _plain(path: str) -> str:
+    return re.sub("^file:/+", "/", path).rstrip("/")
 
 
-def read_days(spark: SparkSession, root: str, key: str, days: DataFrame) -> DataFrame:
-    """The lake rows of the partition values listed in ``days`` (one column
-    ``key``), nulls included; a semi join on a small list of days lets the
-    scan prune partitions at run time."""
-    lake = spark.read.parquet(root)
-    return lake.join(days.distinct(), lake[key].eqNullSafe(days[key]), "left_semi")
+def _location(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return _plain(rows[0]["data_type"]) if rows else ""
 
 
 def register_lake(spark: SparkSession, database: str, tables: dict[str, tuple[str, str]],
@@ -61,13 +96,16 @@ def register_lake(spark: SparkSession, database: str, tables: dict[str, tuple[st
 
     ``tables`` maps a table name to (folder, partition column).  The database
     is created if missing, existing partitions are discovered, and
-    registering again changes nothing.  Returns one row per table with its
+    registering the same folders again changes nothing.  A table that points to
+    another folder is pointed to the given one; files are never touched.  Returns one row per table with its
     partition count (a null partition value counts as one) and row count.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     results = None
     for name, (path, key) in tables.items():
         full = f"`{database}`.`{name}`"
+        if spark.catalog.tableExists(f"{database}.{name}") and _location(spark, full) != _plain(path):
+            spark.sql(f"DROP TABLE {full}")
         if not spark.catalog.tableExists(f"{database}.{name}"):
             spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
         spark.catalog.recoverPartitions(f"{database}.{name}")

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from riskatlas.functions.columns import parse_yyyymmdd
 
-# An anchor tag's href value: double-quoted, single-quoted or bare (ending at
-# white space or '>'); tag and attribute names in any letter case.
-HREF_PATTERN = r"""(?is)<a\s(?:[^>]*?\s)?href\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
+COMMENT_PATTERN = r"(?s)<!--.*?(-->|$)"
+# The attributes of an anchor tag; quoted values may hold a ">".
+ANCHOR_PATTERN = r"""(?is)<a\s((?:[^"'>]++|"[^"]*"|'[^']*')*+)"""
+# One attribute: its name, then a double-quoted, single-quoted or bare value.
+ATTRIBUTE_PATTERN = r"""(?s)[^\s=>"'/]+\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)|[^\s=>"'/]+"""
+VALUE_PATTERN = r"""(?is)^href\s*=\s*(["']?)(.*?)\1$"""
 
 # Substring that marks each feed's archive names.
 FEED_MARKERS: dict[str, str] = {
@@ -23,11 +26,12 @@ DEFAULT_CUTOFF = "20240601"
 
 def extract_links(pages: DataFrame) -> DataFrame:
     """One row per anchor with a non-empty href on each fetched page row."""
-    raw = F.explode(F.regexp_extract_all(F.col("html"), F.lit(HREF_PATTERN), 1))
-    quoted = F.col("raw").rlike(r"""^(".*"|'.*')$""")
-    href = F.when(quoted, F.expr("substring(raw, 2, length(raw) - 2)")).otherwise(F.col("raw"))
-    return (pages.select("page_url", "fetched_at", raw.alias("raw"))
-            .select("page_url", "fetched_at", href.alias("href"))
+    tags = F.regexp_extract_all(F.regexp_replace("html", COMMENT_PATTERN, ""), F.lit(ANCHOR_PATTERN), 1)
+    attributes = F.regexp_extract_all("tag", F.lit(ATTRIBUTE_PATTERN), 0)
+    hrefs = F.filter(attributes, lambda a: a.rlike(VALUE_PATTERN))
+    return (pages.select("page_url", "fetched_at", F.explode(tags).alias("tag"))
+            .select("page_url", "fetched_at",
+                    F.regexp_extract(F.get(hrefs, F.lit(0)), VALUE_PATTERN, 2).alias("href"))
             .filter(F.col("href") != ""))
 
 

@@ -8,15 +8,13 @@ where it left off; ``availableNow`` runs the files present now and stops.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-from riskatlas import schemas
 from riskatlas.functions.columns import sum_or_zero
 from riskatlas.operators.analysis import analysis_events
-from riskatlas.operators.clean import clean_counts, clean_event_projection, clean_events
+from riskatlas.operators.clean import clean_counts, clean_events
 from riskatlas.schemas import COUNT_RAW_SCHEMA, EVENT_RAW_SCHEMA
+from riskatlas.session import cut_lineage
 from riskatlas.sources import lake
 
 
@@ -32,41 +30,21 @@ def _tsv_stream(spark: SparkSession, folder: str, schema, header: bool,
     return reader.csv(folder)
 
 
-def _stored_lake(spark: SparkSession, path: str) -> DataFrame | None:
-    """The lake at ``path``, or None before its first write."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def append_new_rows(new: DataFrame, lake_path: str, key: str, columns: list[str]) -> None:
-    """Append the cleaned rows of one batch that the lake does not hold yet,
-    partitioned by ``key``.
-
-    The comparison is null-safe on every column and only reads the lake
-    partitions the batch touches.  A replayed batch therefore adds nothing,
-    and a row repeated in a later file is stored once.
-    """
-    spark = new.sparkSession
-    if _stored_lake(spark, lake_path) is not None:
-        days = new.select(key).distinct()
-        stored = lake.read_days(spark, lake_path, key, days).select(*columns)
-        cond = [new[c].eqNullSafe(stored[c]) for c in columns]
-        new = new.join(stored, cond, "left_anti")
-    lake.write_partitioned(new.select(*columns), lake_path, key, mode="append")
+def append_new_rows(new: DataFrame, lake_path: str, key: str) -> None:
+    """Append the cleaned rows of one batch that the lake does not hold yet.  A
+    replayed batch adds nothing, and a row repeated in a later file is stored once."""
+    lake.write_partitioned(lake.missing_rows(new, lake_path, key), lake_path, key, mode="append")
 
 
 def append_new_counts(batch: DataFrame, lake_path: str) -> None:
     """Clean one batch of raw counts lines and append the new rows by ``date``."""
-    append_new_rows(clean_counts(batch), lake_path, "date", schemas.COUNT_FIELDS)
+    append_new_rows(clean_counts(batch), lake_path, "date")
 
 
 def append_new_events(batch: DataFrame, lake_path: str) -> None:
     """Clean one batch of raw event lines and append the new rows by
     ``date_added``."""
-    append_new_rows(clean_events(batch), lake_path, "date_added",
-                    schemas.CLEAN_EVENT_COLUMNS)
+    append_new_rows(clean_events(batch), lake_path, "date_added")
 
 
 def incremental_clean_counts(spark: SparkSession, raw_folder: str, lake_path: str,
@@ -98,12 +76,13 @@ def incremental_clean_events(spark: SparkSession, raw_folder: str, lake_path: st
             .start())
 
 
-def _overwrite_index(index_path: str):
-    def write(df: DataFrame, _batch_id: int) -> None:
-        # The complete index has one row per country; replacing it is
-        # idempotent, so a replayed batch leaves the same table.
-        df.write.mode("overwrite").parquet(index_path)
-    return write
+INDEX_SCHEMA = "country string, risk_index double, batch long"
+
+
+def read_risk_index(spark: SparkSession, index_path: str) -> DataFrame:
+    """The country risk index as of the last finished batch."""
+    parts = spark.read.schema(INDEX_SCHEMA).parquet(f"{index_path}/sums")
+    return parts.groupBy("country").agg(sum_or_zero("risk_index").alias("risk_index"))
 
 
 def streaming_country_risk_index(spark: SparkSession, raw_folder: str, index_path: str,
@@ -112,21 +91,26 @@ def streaming_country_risk_index(spark: SparkSession, raw_folder: str, index_pat
                                  null_value: str | None = None) -> StreamingQuery:
     """Keep the country risk index current while raw event files arrive.
 
-    Lines are cleaned row by row, restricted to non-root events with a
-    country, and de-duplicated across all batches by Spark's streaming
-    de-duplication (its state lives in the checkpoint), so a line repeated
-    in a later file counts once.  The index is a streaming aggregation whose
-    complete result replaces the table at ``index_path`` after every batch.
+    Each batch adds to the lake ``index_path``/events the events not stored yet
+    and keeps their sum per country under ``index_path``/sums; read_risk_index
+    adds these up.  Nothing is held per event between batches.
+
+    The sums are written first and the events second.  A batch that is run again
+    finds either all of its events missing and writes the same sums, or none and
+    leaves them, so a stop at any point counts every event once.
     """
+    events_path = f"{index_path}/events"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = cut_lineage(lake.missing_rows(clean_events(batch), events_path, "date_added"))
+        if new.isEmpty():
+            return
+        sums = analysis_events(new, root_value).groupBy("country").agg(
+            sum_or_zero("risk_index").alias("risk_index"))
+        sums.write.mode("overwrite").parquet(f"{index_path}/sums/batch={batch_id}")
+        lake.write_partitioned(new, events_path, "date_added", mode="append")
+
     stream = _tsv_stream(spark, raw_folder, EVENT_RAW_SCHEMA, False, max_files_per_batch,
                          null_value)
-    rows = clean_event_projection(stream)
-    kept = rows.filter(F.col("action_geo_country_code").isNotNull()
-                       & (F.col("is_root_event") == F.lit(root_value))).dropDuplicates()
-    index = (analysis_events(kept, root_value).groupBy("country")
-             .agg(sum_or_zero("risk_index").alias("risk_index")))
-    return (index.writeStream.outputMode("complete")
-            .foreachBatch(_overwrite_index(index_path))
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start())
+    return (stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())

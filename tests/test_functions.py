@@ -127,3 +127,16 @@ def test_value_counts_keep_empty_string_and_case(spark):
     df = spark.createDataFrame([("us",), ("US",), ("",), (None,), ("US",)], schema)
     got = {(r.value, r.n) for r in aggregates.value_counts(df, ["c"]).collect()}
     assert got == {("us", 1), ("US", 2), ("", 1)}
+
+
+def test_odd_responses_are_unusable(spark):
+    rows = ['["{x"]', '["{\\"risk\\":1}"]', '[{"risk":"high risk"}] junk', '[{"risk":"a"}],[2]', "[]", "{}", None]
+    bad = requests.extract_risk(spark.createDataFrame([(r,) for r in rows], "response string")).collect()
+    assert {tuple(r) for r in bad} == {(None, "unusable response")}
+
+
+def test_only_finite_decimals_are_numbers(spark):
+    from riskatlas.functions.columns import try_number
+    texts = ["1d", "NaN", "Infinity", "1e999", "2f", " 1.5", "-.5e1", "7", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(try_number("t", "double")).collect()
+    assert [r[0] for r in rows] == [None] * 5 + [1.5, -5.0, 7.0, None, None]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import json
 import os
 import zipfile
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskatlas import schemas
@@ -149,13 +151,65 @@ def test_lake_replaces_days_so_reruns_add_nothing(spark, scratch_dir):
     assert again.collect() == out.collect()
 
 
-def test_managed_table_when_its_folder_is_already_taken(spark):
+def test_managed_table_never_takes_over_a_folder(spark):
     from riskatlas.operators.curate import save_table
     warehouse = spark.conf.get("spark.sql.warehouse.dir").replace("file:", "")
     os.makedirs(f"{warehouse}/taken_table", exist_ok=True)
     write(f"{warehouse}/taken_table/other.txt", "written by someone else\n")
     df = spark.createDataFrame([(1, "a")], "id long, v string")
-    table = save_table(df, "taken_table")
-    assert table.collect() == df.collect()
+    with pytest.raises(PySparkException, match="LOCATION_ALREADY_EXISTS"):
+        save_table(df, "taken_table")
     with open(f"{warehouse}/taken_table/other.txt", encoding="utf-8") as fh:
         assert fh.read() == "written by someone else\n"
+    assert save_table(df, "free_table").collect() == df.collect()
+
+
+def test_conversion_keeps_rows_of_other_runs(spark, scratch_dir):
+    path = f"{scratch_dir}/lake"
+    day = lambda n: dt.date(2024, 8, n)
+    rows = lambda *r: spark.createDataFrame(list(r), "id long, date date")
+    first = rows((1, day(1)), (2, None), (3, day(1)))
+    second = rows((4, day(2)), (5, None), (2, None), (6, day(1)))
+    lake.store_days(first, path, "date", [day(1)])
+    lake.store_days(second, path, "date", [day(2)])
+    want = {(1, day(1)), (2, None), (3, day(1)), (4, day(2)), (5, None), (6, day(1))}
+    for _ in range(2):
+        stored = [tuple(r) for r in spark.read.parquet(path).select("id", "date").collect()]
+        assert set(stored) == want and len(stored) == len(want)
+        lake.store_days(second, path, "date", [day(2)])
+    # A day that is converted again holds the new rows only.
+    lake.store_days(rows((9, day(2))), path, "date", [day(2)])
+    assert [r.id for r in spark.read.parquet(path).where("date = '2024-08-02'").collect()] == [9]
+
+
+def test_missing_rows_reads_only_the_days_of_the_batch(spark, scratch_dir):
+    path = f"{scratch_dir}/lake"
+    table = spark.createDataFrame([(i, dt.date(2024, 8, i)) for i in range(1, 9)], "id long, date date")
+    lake.write_partitioned(table, path, "date")
+    plan = lake.missing_rows(table.where("id = 3"), path, "date")._jdf.queryExecution().toString()
+    assert "PartitionFilters: [" in plan and "date#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "2024-08-03" in plan.split("PartitionFilters: [")[1].split("]")[0] or "19938" in plan
+    assert lake.stored_rows(spark, f"{scratch_dir}/none", table.schema) is None
+
+
+def test_archive_lines_keep_lone_carriage_returns_and_empty_members(spark, scratch_dir):
+    folder = f"{scratch_dir}/zips"
+    os.makedirs(folder)
+    for name, data in (("20240801.export.zip", b"a\rb\nc\r\n\n"), ("20240802.export.zip", b"")):
+        with zipfile.ZipFile(f"{folder}/{name}", "w") as zf:
+            zf.writestr(name.replace("zip", "CSV"), data)
+    staged = archives.read_archives(spark, folder)
+    assert [r.line for r in archives.unzip_archives(staged).orderBy("line_no").collect()] == ["a\rb", "c", ""]
+    landed = archives.land_raw(archives.unzip_archives(staged, mark_empty=True), f"{scratch_dir}/store", "events")
+    assert sorted((r.archive, r.n_lines) for r in landed.collect()) == [
+        ("20240801.export.zip", 3), ("20240802.export.zip", 0)]
+    assert os.path.getsize(f"{scratch_dir}/store/{landed.where('n_lines = 0').first().path}") == 0
+
+
+def test_links_of_unusual_anchors(spark):
+    html = ("""<a title="see href=wrong" href=right.zip>x</a><a title="a > b" HREF = 'two.zip'>y</a>"""
+            """<!-- <a href="hidden.zip"> --><a href="line\nbreak">z</a><abbr href=no><a href="">e</a><a name=n>"""
+            """<a data-href="no" href="last">w</a>""")
+    pages = spark.createDataFrame([("http://h.example/i.html", None, html)],
+                                  "page_url string, fetched_at timestamp, html string")
+    assert [r.href for r in links.extract_links(pages).collect()] == ["right.zip", "two.zip", "line\nbreak", "last"]

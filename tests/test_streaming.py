@@ -6,6 +6,7 @@ import os
 
 from riskatlas import schemas
 from riskatlas.operators import aggregates, analysis, clean
+from riskatlas.sources import lake
 from riskatlas.streaming import incremental
 
 HEADER = "\t".join(c.upper() for c in schemas.COUNT_FIELDS)
@@ -68,7 +69,7 @@ def test_streaming_index_counts_repeated_lines_once(spark, scratch_dir):
                            event_line(4, "US", 99, -9.0, root="1")])
     q = incremental.streaming_country_risk_index(spark, raw, out, ck, max_files_per_batch=1)
     q.awaitTermination()
-    got = {r.country: r.risk_index for r in spark.read.parquet(out).collect()}
+    got = {r.country: r.risk_index for r in incremental.read_risk_index(spark, out).collect()}
     assert got == {"FJ": 6.0, "US": -21.0}
     whole = spark.read.schema(schemas.EVENT_RAW_SCHEMA).option("sep", "\t").csv(raw)
     batch = aggregates.country_risk_index(analysis.analysis_events(clean.clean_events(whole)))
@@ -78,9 +79,20 @@ def test_streaming_index_counts_repeated_lines_once(spark, scratch_dir):
 def test_jobs_can_read_an_existing_lake(spark, sf_tiny, scratch_dir):
     from riskatlas.plans import inputs, lake_jobs, reports
     events, counts = f"{scratch_dir}/events", f"{scratch_dir}/counts"
-    lake_jobs.write_clean_lakes(spark, sf_tiny, events, counts)
+    lake.write_partitioned(lake_jobs.clean_events(spark, sf_tiny), events, "date_added")
+    lake.write_partitioned(lake_jobs.clean_counts(spark, sf_tiny), counts, "date")
     root = f"{sf_tiny}/"
     inputs.use_lakes(spark, root, events, counts)
     got = sorted(tuple(r) for r in reports.country_risk_index(spark, root).collect())
     want = sorted(tuple(r) for r in reports.country_risk_index(spark, sf_tiny).collect())
     assert got == want
+
+
+def test_index_batch_that_runs_again_counts_once(spark, scratch_dir):
+    raw, out = f"{scratch_dir}/raw", f"{scratch_dir}/index"
+    write(f"{raw}/a.CSV", [event_line(1, "US", 10, -2.5)])
+    for checkpoint in ("one", "two"):
+        # A new checkpoint hands the same file to batch 0 once more.
+        incremental.streaming_country_risk_index(
+            spark, raw, out, f"{scratch_dir}/{checkpoint}").awaitTermination()
+    assert [tuple(r) for r in incremental.read_risk_index(spark, out).collect()] == [("US", -25.0)]
