@@ -178,15 +178,6 @@ def report_totals_by_country(count_records: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_reports")))
 
 
-def magnitude_by_event_root(links: DataFrame) -> DataFrame:
-    """Linked quantities per action root code and count type."""
-    return (links.filter(F.col("event_root_code").isNotNull() & F.col("count_type").isNotNull())
-            .groupBy("event_root_code", "count_type")
-            .agg(F.coalesce(F.sum("magnitude"), F.lit(0)).cast("bigint").alias("magnitude"),
-                 F.count(F.lit(1)).alias("n_links"),
-                 F.count_distinct("event_id").alias("n_events")))
-
-
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """Frequencies of every non-null value of each listed column.
 

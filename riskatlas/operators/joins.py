@@ -62,6 +62,27 @@ def link_counts_to_events(analysis_counts: DataFrame, events: DataFrame) -> Data
                     "avg_tone"))
 
 
+def magnitude_by_event_root(analysis_counts: DataFrame, events: DataFrame) -> DataFrame:
+    """Linked quantities per action root code and count type.
+
+    Both sides are summed up per event id before the join, so an event that a
+    large share of the reports name meets its events as a few rows.
+    """
+    reports = (analysis_counts.select(
+        linked_event_id("event_id").alias("event_id"), "count_type", "magnitude")
+        .filter(F.col("event_id").isNotNull() & F.col("count_type").isNotNull())
+        .groupBy("event_id", "count_type")
+        .agg(F.sum("magnitude").alias("magnitude"), F.count(F.lit(1)).alias("reports")))
+    roots = (events.filter(F.col("event_root_code").isNotNull())
+             .groupBy(F.col("global_event_id").alias("event_id"), "event_root_code")
+             .agg(F.count(F.lit(1)).alias("lines")))
+    return (reports.join(roots, "event_id").groupBy("event_root_code", "count_type")
+            .agg(F.coalesce(F.sum(F.col("magnitude") * F.col("lines")), F.lit(0)).cast("bigint")
+                 .alias("magnitude"),
+                 F.sum(F.col("reports") * F.col("lines")).alias("n_links"),
+                 F.count(F.lit(1)).alias("n_events")))
+
+
 def event_descriptions(codes: DataFrame) -> DataFrame:
     """One description per action code: the smallest non-null one."""
     return codes.groupBy("cameo_code").agg(F.min("cameo").alias("event_description"))

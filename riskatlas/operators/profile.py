@@ -156,20 +156,24 @@ def reconcile_row_counts(raw: DataFrame, whole: DataFrame) -> DataFrame:
 
 
 def daily_load_audit(raw: DataFrame) -> DataFrame:
-    """Per raw file: lines, distinct lines, clean rows, bad dates, no country."""
+    """Per raw file: lines, distinct lines, clean rows, bad dates, no country.
+
+    One read: lines are counted per distinct line, those per distinct clean row,
+    and these per file, each step adding up the counts of the one before.
+    """
     country = F.col("action_geo_country_code")
-    basic = raw.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count(F.when(parse_yyyymmdd(F.col("sqldate")).isNull(), 1)).alias("bad_sqldate"),
-        F.count(F.when(country.isNull() | (country == ""), 1)).alias("no_country"))
-    distinct_raw = (raw.select("source_file", *schemas.EVENT_FIELDS).distinct()
-                    .groupBy("source_file").agg(F.count(F.lit(1)).alias("distinct_raw_rows")))
-    clean_rows = (clean_event_projection(raw, keep=["source_file"]).distinct()
-                  .groupBy("source_file").agg(F.count(F.lit(1)).alias("clean_rows")))
-    return (basic.join(distinct_raw, "source_file", "left")
-            .join(clean_rows, "source_file", "left")
-            .select("source_file", "raw_rows", "distinct_raw_rows", "clean_rows",
-                    "bad_sqldate", "no_country"))
+    lines = raw.groupBy("source_file", *schemas.EVENT_FIELDS).agg(F.count(F.lit(1)).alias("_lines"))
+    lines = lines.withColumns({
+        "_bad_date": F.when(parse_yyyymmdd(F.col("sqldate")).isNull(), F.col("_lines")).otherwise(0),
+        "_no_country": F.when(country.isNull() | (country == ""), F.col("_lines")).otherwise(0)})
+    counts = ["_lines", "_bad_date", "_no_country"]
+    clean = clean_event_projection(lines, keep=["source_file", *counts])
+    rows = clean.groupBy(*[c for c in clean.columns if c not in counts]).agg(
+        F.count(F.lit(1)).alias("_distinct"), *[F.sum(c).alias(c) for c in counts])
+    return rows.groupBy("source_file").agg(
+        F.sum("_lines").alias("raw_rows"), F.sum("_distinct").alias("distinct_raw_rows"),
+        F.count(F.lit(1)).alias("clean_rows"), F.sum("_bad_date").alias("bad_sqldate"),
+        F.sum("_no_country").alias("no_country"))
 
 
 def union_parts(parts: list[DataFrame]) -> DataFrame:

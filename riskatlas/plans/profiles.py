@@ -112,7 +112,8 @@ def link_counts_to_events(spark: SparkSession, root: str) -> DataFrame:
 
 def magnitude_by_event_root(spark: SparkSession, root: str) -> DataFrame:
     """Linked quantities per action root code and count type."""
-    return aggregates.magnitude_by_event_root(link_counts_to_events(spark, root))
+    return joins.magnitude_by_event_root(inputs.analysis_counts(spark, root),
+                                         inputs.clean_events(spark, root))
 
 
 def label_codes(spark: SparkSession, root: str) -> DataFrame:
