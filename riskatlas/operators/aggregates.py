@@ -178,6 +178,24 @@ def report_totals_by_country(count_records: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_reports")))
 
 
+def labelled_value_counts(parts: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Frequency and share of each non-null value of some whole-number columns.
+
+    ``parts`` maps a column name to the rows to count and the names of its
+    values from 1 on; other values have a null label.
+    """
+    counted = None
+    for column, (rows, names) in parts.items():
+        one = (rows.filter(F.col(column).isNotNull()).groupBy(F.col(column).cast("int").alias("value"))
+               .agg(F.count(F.lit(1)).alias("n"))
+               .select(F.lit(column).alias("column_name"), "value",
+                       F.get(F.array(*map(F.lit, names)), F.col("value") - 1).alias("label"), "n"))
+        counted = one if counted is None else counted.unionByName(one)
+    # One row per distinct value reaches this window.
+    total = F.sum("n").over(Window.partitionBy("column_name"))
+    return counted.select("column_name", "value", "label", "n", (F.col("n") / total).alias("share"))
+
+
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """Frequencies of every non-null value of each listed column.
 

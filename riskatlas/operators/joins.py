@@ -83,6 +83,25 @@ def magnitude_by_event_root(analysis_counts: DataFrame, events: DataFrame) -> Da
                  F.count(F.lit(1)).alias("n_events")))
 
 
+def protest_sizes(events: DataFrame, counts: DataFrame, root_code: str = "14",
+                  count_type: str = "PROTEST") -> DataFrame:
+    """Protesters per protest event, from the numbers reported in its articles.
+
+    Reports are summed up per event id before the join, so an event named by
+    many reports stays one row.  Conflicting reports all count.
+    """
+    sizes = (counts.filter((F.col("count_type") == count_type) & F.col("number").isNotNull())
+             .groupBy(linked_event_id("cameo_event_ids").alias("event_id"))
+             .agg(F.count(F.lit(1)).alias("n_reports"), F.min("number").cast("bigint").alias("lowest"),
+                  F.median("number").alias("median_size"), F.max("number").cast("bigint").alias("highest")))
+    protests = events.filter(F.col("event_root_code") == root_code).select(
+        F.col("global_event_id").alias("event_id"), F.col("sqldate").alias("event_date"),
+        F.col("action_geo_country_code").alias("country"), "source_url")
+    return protests.join(sizes, "event_id", "left").select(
+        "event_id", "event_date", "country", "source_url",
+        F.coalesce("n_reports", F.lit(0)).alias("n_reports"), "lowest", "median_size", "highest")
+
+
 def event_descriptions(codes: DataFrame) -> DataFrame:
     """One description per action code: the smallest non-null one."""
     return codes.groupBy("cameo_code").agg(F.min("cameo").alias("event_description"))

@@ -110,6 +110,11 @@ def link_counts_to_events(spark: SparkSession, root: str) -> DataFrame:
                                        inputs.clean_events(spark, root))
 
 
+def protest_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Reported number of protesters of every protest event."""
+    return joins.protest_sizes(inputs.clean_events(spark, root), inputs.clean_counts(spark, root))
+
+
 def magnitude_by_event_root(spark: SparkSession, root: str) -> DataFrame:
     """Linked quantities per action root code and count type."""
     return joins.magnitude_by_event_root(inputs.analysis_counts(spark, root),

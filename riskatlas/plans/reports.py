@@ -8,8 +8,10 @@ a lazy DataFrame; nothing is collected on the way.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskatlas.operators import aggregates, analysis, ranking
+from riskatlas import schemas
+from riskatlas.operators import aggregates, analysis, early_warning, ranking
 from riskatlas.plans import inputs
 from riskatlas.session import read_table
 
@@ -54,6 +56,24 @@ def country_risk_timeline(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.country_risk_timeline(inputs.analysis_events(spark, root))
 
 
+def country_risk_early_warning(spark: SparkSession, root: str) -> DataFrame:
+    """How far each country's daily index departs from its own history."""
+    return early_warning.early_warning(country_risk_timeline(spark, root))
+
+
+def country_risk_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's index forecast one day ahead, over the latest dates."""
+    return early_warning.forecast(country_risk_timeline(spark, root))
+
+
+def filtered_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Quad classes of the analysis events, and reported counts per kind of place."""
+    places = inputs.clean_counts(spark, root).filter(F.col("geo_type").between(1, len(schemas.GEO_TYPE_NAMES)))
+    return aggregates.labelled_value_counts({
+        "quad_class": (inputs.analysis_events(spark, root), schemas.QUAD_CLASS_NAMES),
+        "geo_type": (places, schemas.GEO_TYPE_NAMES)})
+
+
 def risk_index_by_quad_class(spark: SparkSession, root: str) -> DataFrame:
     """Risk index per country and quad class."""
     return aggregates.risk_index_by_quad_class(inputs.analysis_events(spark, root))

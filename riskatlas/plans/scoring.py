@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskatlas.functions import requests
+from riskatlas.functions.columns import risk_index
 from riskatlas.operators.analysis import analysis_events
 from riskatlas.operators.features import feature_table
 from riskatlas.plans import inputs, modeling
@@ -24,6 +25,7 @@ from riskatlas.session import checkpoint_root, read_table
 HIGH_RISK = "high risk"
 LOW_RISK = "low risk"
 UNKNOWN = "unknown"
+NO_REQUEST = "no request"
 DEFAULT_SCORING_DAY = "2024-08-20"
 RESULTS_SCHEMA = ("event_id bigint, prediction double, risk_result string, run_id string, "
                   "scored_day date")
@@ -115,3 +117,28 @@ def score_events_daily(spark: SparkSession, root: str, day: str = DEFAULT_SCORIN
     results = score_events(model, dictionary, inputs.clean_events(spark, root), day, threshold)
     path = results_path or f"{checkpoint_root(spark)}/risk_model_results"
     return append_results(results, path, day)
+
+
+def scored_requests_by_event(spark: SparkSession, root: str, bundle: str | None = None,
+                             results_path: str | None = None) -> DataFrame:
+    """Join the scores of the workflow's requests back to the events they
+    describe, append them to the results table and return this run's rows.
+
+    A row queued without a known request has the error ``no request``.  Of
+    several logged requests with one id, a usable one is preferred.
+    """
+    scores = score_requests(spark, root, bundle).groupBy("request_id").agg(
+        F.min(F.struct("error", "prediction")).alias("s"), F.lit(True).alias("found"))
+    events = inputs.clean_events(spark, root).select(
+        F.col("global_event_id").alias("event_id"), F.col("action_geo_country_code").alias("country"),
+        F.col("sqldate").alias("event_date"), risk_index("num_mentions", "avg_tone").alias("risk_index"))
+    queued = read_table(spark, root, "scoring_events").select("scoring_id", "event_id", "request_id")
+    joined = queued.join(events, "event_id", "left").join(scores, "request_id", "left").select(
+        "scoring_id", "event_id", "request_id", "country", "event_date", "risk_index",
+        F.col("s.prediction").alias("prediction"),
+        F.when(F.col("found"), F.col("s.error")).otherwise(F.lit(NO_REQUEST)).alias("error"))
+    path = results_path or f"{checkpoint_root(spark)}/request_results"
+    run_id = uuid.uuid4().hex
+    joined.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(path)
+    stored = spark.read.schema(f"{joined.schema.toDDL()}, run_id string").parquet(path)
+    return stored.where(F.col("run_id") == run_id).drop("run_id")

@@ -145,6 +145,9 @@ FEATURES: list[str] = [
 LABEL = "risk_index"
 
 # Names of the quad classes 1 to 4.
+# Geographic resolution of a place, types 1 to 5.
+GEO_TYPE_NAMES: list[str] = ["country", "US state", "US city", "world city", "world state"]
+
 QUAD_CLASS_NAMES: list[str] = [
     "verbal cooperation", "material cooperation", "verbal conflict", "material conflict",
 ]
