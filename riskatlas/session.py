@@ -41,8 +41,8 @@ def build_session(master: str | None = None, app_name: str = "riskatlas",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local test session), one is set under the
-    SQL warehouse folder, which is shared storage on a cluster as well.
+    When a local session has none, one is set under the SQL warehouse folder.
+    A cluster needs one that all its machines share, so there it is an error.
     """
     sc = spark.sparkContext
     if sc.getCheckpointDir():
@@ -51,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     root = f"{warehouse}/_checkpoints"
     sc.setCheckpointDir(root)
