@@ -25,7 +25,7 @@ from riskatlas.llm.batches import in_small_batches
 
 MAX_LENGTH = 2048
 END_ID = 1
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_WORDS = 900_000
 BATCH_TEXTS = 256
 
 
@@ -49,6 +49,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.numbers, self.ids = _WordNumbers(), []
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
 
     def _plain(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -67,13 +68,13 @@ class WordEncoder:
         the tokenizer, so its merges apply directly, and a full stop or comma
         after such a word is a piece of its own."""
         tokenize, marks = self.tokenizer.model.tokenize, {m: self._plain(chr(m)) for m in b".,"}
-        found: list[bytes | None] = []
+        packed, found = self.packed, []
         others = []
         for word in self.numbers.new:
             mark = marks.get(word[-1], b"")
             letters = word[:-1] if mark else word
             if letters.isalpha():
-                found.append(b"".join([t.id.to_bytes(4, "little") for t in tokenize(letters.decode())]) + mark)
+                found.append(b"".join([packed[t.id] for t in tokenize(letters.decode())]) + mark)
             else:
                 found.append(None)
                 others.append(word)
