@@ -1,197 +1,242 @@
 """Nearest-neighbour regression without comparing every pair of rows.
 
-Exact k-nearest-neighbour search is done on a grid over the three features
-with the widest spread.  Each test row looks only at train rows in the 3 x 3
-x 3 block of cells around its own cell (an equi-join on cell coordinates).
-If its k-th candidate is nearer than the nearest face of the block, no row
-outside the block can be as close, so the answer is exact; otherwise the row is searched again on
-a coarser grid whose cell width covers that distance (or, lacking k
-candidates, twice the width).  Each round is a join plus a per-row top-k,
-which Spark limits per partition before shuffling.  Train rows with
-identical features are first cut to the k with the smallest keys, because no
-more of them can ever be chosen, and a cell holding many train rows is split
-on the next three widest features, with the exactness test then also
-measured against the faces of the sub-cell block.
-
-The approximate mode stops as soon as a row has k candidates.
+A k-d tree deals the train rows into cells of few rows each.  It is fitted to a
+bounded sample, which decides only the layout: every train row is placed in a
+cell, and the cells' true bounding boxes come from all rows.  The search takes
+two equi-joins on the cell number:
+
+1. Each test row meets the rows of its own cell (or of the smallest branch
+   around it that holds k rows).  The k-th nearest of these bounds the distance
+   of the true neighbours.
+2. The boxes tell which other cells reach within that bound, and only their rows
+   are looked at.
+
+The tree and the boxes are the only data sent to every task, and their size is
+bounded by MAX_CELLS.  Train rows with equal features are cut to the k with the
+smallest keys first, because no more of them can ever be chosen.
 """
 
 from __future__ import annotations
 
-import math
-from functools import reduce
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskatlas.schemas import FEATURES, LABEL
 from riskatlas.session import cut_lineage
 
-GRID_DIMS = 3
-TARGET_PER_CELL = 8.0
-# Train rows above which a cell is split on the second-tier features.
-DENSE_CELL = 256
-# Sub-cell key of rows in cells that are not split.
-WHOLE_CELL = -(2 ** 62)
-
-
-def _grid_plan(train: DataFrame, test: DataFrame,
-               features: list[str]) -> tuple[list[str], list[str], float, float]:
-    """Grid features, second-tier grid features (used inside dense cells),
-    base cell width, and the diameter of the box holding every train and
-    test row.
-
-    The grid uses the features whose central 90% of train values spans the
-    widest range (a heavy tail does not make a feature look wide), and a cell
-    width that puts about ``TARGET_PER_CELL`` train rows in a cell of that
-    central box.  One aggregate pass with sketches; a few numbers reach the
-    driver.
-    """
-    box = train.select(*features).unionByName(test.select(*features)).agg(
-        *[F.min(F.col(f).cast("double")).alias(f"{f}__lo") for f in features],
-        *[F.max(F.col(f).cast("double")).alias(f"{f}__hi") for f in features]).first()
-    row = train.agg(F.count(F.lit(1)).alias("n"), *[
-        F.percentile_approx(F.col(f).cast("double"), [0.05, 0.95], 1000).alias(f)
-        for f in features]).first()
-    n = max(int(row["n"]), 1)
-    spread = {f: (float(row[f][1]) - float(row[f][0])) if row[f] else 0.0 for f in features}
-    ranked = [f for f in sorted(features, key=lambda f: -spread[f]) if spread[f] > 0]
-    dims, inner = ranked[:GRID_DIMS], ranked[GRID_DIMS:2 * GRID_DIMS]
-    if not dims:
-        dims = features[:1]
-        spread[dims[0]] = 1.0
-    volume = math.prod(spread[f] for f in dims)
-    width = max((TARGET_PER_CELL * volume / n) ** (1.0 / len(dims)), 1e-9)
-    diameter = math.sqrt(sum((float(box[f"{f}__hi"] or 0) - float(box[f"{f}__lo"] or 0)) ** 2
-                             for f in features))
-    return dims, inner, width, diameter
-
-
-def _faces(cols: list[str], cell_w: F.Column) -> F.Column:
-    """Distance from the row to the nearest face of its 3 x 3 x ... block of
-    cells along ``cols``."""
-    return F.least(*[F.least(F.col(f"q_{d}") - (F.floor(F.col(f"q_{d}") / cell_w) - 1) * cell_w,
-                             (F.floor(F.col(f"q_{d}") / cell_w) + 2) * cell_w - F.col(f"q_{d}"))
-                     for d in cols])
-
-
-def _sq_distance(features: list[str]) -> F.Column:
-    total = F.lit(0.0)
-    for f in features:
-        d = F.col(f"q_{f}").cast("double") - F.col(f"t_{f}").cast("double")
-        total = total + d * d
-    return total
+# Train rows that a cell should hold, the most cells to aim for, and the sampled
+# rows for each of them.
+ROWS_PER_CELL = 64
+MAX_CELLS = 16_384
+SAMPLED_PER_CELL = 16
+# Test rows whose cells are looked up at once.
+LOOKUP_ROWS = 1024
+
+
+@dataclass
+class CellTree:
+    """A k-d tree whose leaves are the cells, numbered from left to right.
+
+    Per node: the feature and value it splits at (feature -1 for a leaf), its
+    children, its parent and the first and last cell under it.  ``measure`` adds
+    the number of train rows and the box around them."""
+
+    feature: np.ndarray
+    value: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    parent: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    home: np.ndarray | None = None
+    low: np.ndarray | None = None
+    high: np.ndarray | None = None
+
+    def leaf(self, rows: np.ndarray) -> np.ndarray:
+        """The leaf node that each row falls into."""
+        node = np.zeros(len(rows), np.int64)
+        while True:
+            inner = np.flatnonzero(self.feature[node] >= 0)
+            if not len(inner):
+                return node
+            at = node[inner]
+            left = rows[inner, self.feature[at]] < self.value[at]
+            node[inner] = np.where(left, self.left[at], self.right[at])
+
+    def measure(self, cells: np.ndarray, counts: np.ndarray, low: np.ndarray, high: np.ndarray,
+                k: int) -> None:
+        """Take in the row count and box of each cell that holds rows, and find
+        each node's home: the smallest branch around it that holds ``k`` rows."""
+        n = len(self.feature)
+        total = np.zeros(n, np.int64)
+        self.low, self.high = np.full((n, low.shape[1]), np.inf), np.full((n, low.shape[1]), -np.inf)
+        leaves = np.flatnonzero(self.feature < 0)[cells]
+        total[leaves], self.low[leaves], self.high[leaves] = counts, low, high
+        for node in range(n - 1, 0, -1):
+            up = self.parent[node]
+            total[up] += total[node]
+            np.minimum(self.low[up], self.low[node], out=self.low[up])
+            np.maximum(self.high[up], self.high[node], out=self.high[up])
+        self.home = np.arange(n)
+        for node in range(1, n):
+            if total[node] < k:
+                self.home[node] = self.home[self.parent[node]]
+
+    def cells_within(self, rows: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, cell) numbers of the cells outside each row's home whose box
+        comes within the squared distance ``limit`` of it."""
+        home = self.home[self.leaf(rows)]
+        at, node, found = np.arange(len(rows)), np.zeros(len(rows), np.int64), []
+        while len(at):
+            # Summed in the order of the row distances, so that rounding never
+            # puts a box farther away than a row inside it.
+            gap = np.zeros(len(at))
+            for f in range(rows.shape[1]):
+                x = rows[at, f]
+                d = np.maximum(np.maximum(self.low[node, f] - x, x - self.high[node, f]), 0.0)
+                gap += d * d
+            own = home[at]
+            known = (self.first[node] >= self.first[own]) & (self.last[node] <= self.last[own])
+            near = (gap <= limit[at]) & ~known
+            at, node = at[near], node[near]
+            leaf = self.feature[node] < 0
+            found.append((at[leaf], self.first[node[leaf]]))
+            at, node = at[~leaf], node[~leaf]
+            at, node = np.concatenate([at, at]), np.concatenate([self.left[node], self.right[node]])
+        return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def grow_tree(sample: np.ndarray, leaf_rows: int = 2 * SAMPLED_PER_CELL) -> CellTree:
+    """Split the sampled rows at the median of the feature whose central 90% is
+    widest, until fewer than ``leaf_rows`` are left or none differs there.  Both
+    sides of a split hold at least a twentieth of its rows."""
+    nodes: list[list[float]] = []
+    n_cells = 0
+
+    def grow(rows: np.ndarray, parent: int) -> int:
+        nonlocal n_cells
+        number, first = len(nodes), n_cells
+        nodes.append([-1, 0.0, -1, -1, parent, first, first])
+        if len(rows) >= leaf_rows:
+            low, middle, high = np.percentile(rows, [5, 50, 95], axis=0, method="lower")
+            feature = int(np.argmax(high - low))
+            if high[feature] > low[feature]:
+                column, value = rows[:, feature], middle[feature]
+                if value == low[feature]:
+                    value = column[column > value].min()
+                left = column < value
+                nodes[number][:2] = feature, value
+                nodes[number][2] = grow(rows[left], number)
+                nodes[number][3] = grow(rows[~left], number)
+                nodes[number][6] = n_cells - 1
+                return number
+        n_cells += 1
+        return number
+
+    # Copies of one vector say nothing about where to split.
+    grow(np.unique(sample, axis=0), -1)
+    columns = np.array(nodes).T
+    whole = [columns[i].astype(np.int64) for i in (0, 2, 3, 4, 5, 6)]
+    return CellTree(whole[0], columns[1], *whole[1:])
+
+
+def _doubles(features: list[str], prefix: str = "") -> list[Column]:
+    return [F.col(f"{prefix}{f}").cast("double") for f in features]
+
+
+def _sampled_tree(train: DataFrame, features: list[str], n_rows: int) -> CellTree:
+    cells = min(max(n_rows // ROWS_PER_CELL, 1), MAX_CELLS)
+    share = min(1.0, cells * SAMPLED_PER_CELL / n_rows)
+    rows = train.select(*[c.alias(f"f{i}") for i, c in enumerate(_doubles(features))])
+    table = rows.sample(share, seed=7).toArrow()
+    return grow_tree(np.column_stack([c.to_numpy() for c in table.columns]))
+
+
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("_qid").orderBy("_d2", F.col("t_id").asc_nulls_last(),
+                                               F.col("t_label").asc_nulls_last())
+    return pairs.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k).drop("_r")
 
 
 def knn_regression(train: DataFrame, test: DataFrame, k: int = 9,
-                   features: list[str] = FEATURES, exact: bool = True,
+                   features: list[str] = FEATURES, max_error: float = 0.0,
                    carry: tuple[str, ...] = ()) -> DataFrame:
     """Mean label of the ``k`` train rows nearest to each test row.
 
-    ``train`` and ``test`` carry ``event_id``, the features and the label.
-    Distances are Euclidean over the unscaled features; ties at equal
-    distance go to the smaller train ``event_id``, then the smaller label.
+    ``train`` and ``test`` carry ``event_id``, the features (without nulls) and
+    the label.  Distances are Euclidean over the unscaled features; ties at
+    equal distance go to the smaller train ``event_id``, then the smaller label.
+    With a ``max_error`` above 0 the search skips cells that could only bring a
+    small gain: the i-th chosen row is then at most 1 + ``max_error`` times as
+    far as the true i-th nearest.
+
     Returns one row per test row: ``event_id``, ``prediction`` and
     ``mean_distance`` (mean distance to the chosen rows), plus the test
-    columns named in ``carry``.
+    columns named in ``carry``.  Without train rows both figures are null.
     """
-    dims, inner, width, diameter = _grid_plan(train, test, features)
+    n_train = train.count()
+    if n_train == 0:
+        nothing = F.lit(None).cast("double")
+        return test.select("event_id", nothing.alias("prediction"),
+                           nothing.alias("mean_distance"), *carry)
+    tree = _sampled_tree(train, features, n_train)
+
+    def cell_numbers(*columns: pd.Series) -> pd.Series:
+        return pd.Series(tree.first[tree.leaf(np.column_stack(columns))])
 
-    # At most k train rows per distinct feature vector can ever be chosen.
     same = Window.partitionBy(*features).orderBy(F.col("event_id").asc_nulls_last(),
                                                  F.col(LABEL).asc_nulls_last())
     points = (train.select("event_id", LABEL, *features)
-              .withColumn("_dup", F.row_number().over(same)).filter(F.col("_dup") <= k)
-              .select(F.col("event_id").alias("t_id"), F.col(LABEL).alias("t_label"),
-                      *[F.col(f).alias(f"t_{f}") for f in features]))
+              .withColumn("_dup", F.row_number().over(same)).where(F.col("_dup") <= k)
+              .select(F.pandas_udf(cell_numbers, "long")(*_doubles(features)).alias("_cell"),
+                      F.col("event_id").alias("t_id"), F.col(LABEL).alias("t_label"),
+                      *[c.alias(f"t_{f}") for f, c in zip(features, _doubles(features))]))
     points = cut_lineage(points)
-    n_points = points.count()
-    needed = min(k, n_points)
+    boxes = points.groupBy("_cell").agg(
+        F.count("*").alias("n"), *[F.min(f"t_{f}").alias(f"low_{f}") for f in features],
+        *[F.max(f"t_{f}").alias(f"high_{f}") for f in features]).toArrow()
+    cells, counts, *sides = (c.to_numpy() for c in boxes.columns)
+    needed = min(k, int(counts.sum()))
+    tree.measure(cells, counts, np.column_stack(sides[:len(features)]),
+                 np.column_stack(sides[len(features):]), needed)
 
     queries = cut_lineage(test.select(
-        F.monotonically_increasing_id().alias("_qid"), F.col("event_id").alias("q_id"),
-        *[F.col(f).alias(f"q_{f}") for f in features], *carry))
-    pending = queries.withColumn("_level", F.lit(0))
-    done: list[DataFrame] = []
-    max_level = max(0, math.ceil(math.log2(max(diameter / width, 1.0))) + 1)
-    if needed == 0:
-        return queries.select(F.col("q_id").alias("event_id"),
-                              F.lit(None).cast("double").alias("prediction"),
-                              F.lit(None).cast("double").alias("mean_distance"), *carry)
-
-    while True:
-        levels = [r[0] for r in pending.select("_level").distinct().collect()]
-        if not levels:
-            break
-        cell_w = F.pow(F.lit(2.0), F.col("_level")) * F.lit(width)
-        keys = ["_level"] + [f"_c{i}" for i in range(len(dims))]
-        sub_keys = [f"_s{i}" for i in range(len(inner))]
-        # Train rows placed on the grid of every level still in use.  A cell
-        # holding more than DENSE_CELL rows is split further on the next
-        # widest features, so a crowded cell is not compared whole with
-        # every row near it.
-        placed = (points.withColumn("_level", F.explode(F.array(*[F.lit(v) for v in levels])))
-                  .select("*", *[F.floor(F.col(f"t_{d}") / cell_w).alias(f"_c{i}")
-                                 for i, d in enumerate(dims)],
-                          *[F.floor(F.col(f"t_{d}") / cell_w).alias(f"_s{i}")
-                            for i, d in enumerate(inner)]))
-        cells = (placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
-                 .select(*keys, (F.col("_cnt") > DENSE_CELL).alias("_dense")))
-        placed = placed.join(cells, keys).select(
-            "t_id", "t_label", *[f"t_{f}" for f in features], *keys,
-            *[F.when(F.col("_dense"), F.col(k)).otherwise(F.lit(WHOLE_CELL)).alias(k)
-              for k in sub_keys])
-        # Each pending row asks for the 3 x 3 x 3 block around its own cell,
-        # and inside a dense cell for the block of sub-cells around it.
-        around = pending
-        for i, d in enumerate(dims):
-            around = around.withColumn(
-                f"_c{i}", F.explode(F.sequence(F.floor(F.col(f"q_{d}") / cell_w) - 1,
-                                               F.floor(F.col(f"q_{d}") / cell_w) + 1)))
-        around = around.join(cells, keys)
-        for i, d in enumerate(inner):
-            around = around.withColumn(f"_s{i}", F.explode(F.when(
-                F.col("_dense"), F.sequence(F.floor(F.col(f"q_{d}") / cell_w) - 1,
-                                            F.floor(F.col(f"q_{d}") / cell_w) + 1))
-                .otherwise(F.array(F.lit(WHOLE_CELL)))))
-        cand = around.join(placed, keys + sub_keys).select(
-            "_qid", "q_id", "_level", "t_id", "t_label",
-            _sq_distance(features).alias("_d2"), *carry)
-        order = Window.partitionBy("_qid").orderBy("_d2", F.col("t_id").asc_nulls_last(),
-                                                   F.col("t_label").asc_nulls_last())
-        best = (cand.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= k))
-        summary = best.groupBy("_qid", "q_id", "_level", *carry).agg(
-            F.count(F.lit(1)).alias("_n"), F.max("_d2").alias("_far"),
-            F.avg("t_label").alias("prediction"), F.avg(F.sqrt("_d2")).alias("mean_distance"))
-        # No train row outside the examined cells is nearer than the nearest
-        # face of the block (and, when a dense cell was split, of the block
-        # of sub-cells).
-        split = around.groupBy("_qid").agg(F.max("_dense").alias("_split"))
-        coords = queries.select("_qid", *[f"q_{d}" for d in dims + inner])
-        summary = summary.join(split, "_qid").join(coords, "_qid")
-        block = _faces(dims, cell_w)
-        margin = (F.when(F.col("_split"), F.least(block, _faces(inner, cell_w))).otherwise(block)
-                  if inner else block)
-        summary = summary.withColumn("_margin", margin)
-        enough = F.col("_n") >= needed
-        final = enough if not exact else (
-            enough & ((F.sqrt("_far") < F.col("_margin")) | (F.col("_level") >= max_level)))
-        summary = cut_lineage(summary.withColumn("_final", final))
-        done.append(summary.filter("_final").select(
-            F.col("q_id").alias("event_id"), "prediction", "mean_distance", *carry))
-        # Rows with k candidates move to the level whose cells cover their
-        # k-th distance
-        # (2^level * width must exceed the k-th distance; a row short of
-        # candidates widens its cells four times.)
-        wanted_level = F.greatest(
-            F.col("_level") + 1,
-            (F.floor(F.log2(F.greatest(F.sqrt("_far") / F.lit(width), F.lit(1.0)))) + 1)
-            .cast("int"))
-        next_level = F.when(enough, wanted_level).otherwise(F.col("_level") + 2)
-        missing = (pending.join(summary.select("_qid"), "_qid", "left_anti")
-                   .withColumn("_level", F.least(F.col("_level") + 2, F.lit(max_level))))
-        again = (summary.filter(~F.col("_final"))
-                 .select("_qid", F.least(next_level, F.lit(max_level)).alias("_level"))
-                 .join(queries, "_qid"))
-        pending = cut_lineage(again.unionByName(missing))
-    return reduce(DataFrame.unionByName, done)
+        F.monotonically_increasing_id().alias("_qid"), "event_id", *carry,
+        *[c.alias(f"q_{f}") for f, c in zip(features, _doubles(features))]))
+    distance = F.lit(0.0)
+    for f in features:
+        gap = F.col(f"q_{f}") - F.col(f"t_{f}")
+        distance = distance + gap * gap
+    pair = ["_qid", "t_id", "t_label", distance.alias("_d2")]
+    places = _doubles(features, "q_")
+
+    @F.pandas_udf("struct<first:long,last:long>")
+    def home_cells(*columns: pd.Series) -> pd.DataFrame:
+        home = tree.home[tree.leaf(np.column_stack(columns))]
+        return pd.DataFrame({"first": tree.first[home], "last": tree.last[home]})
+
+    at_home = queries.withColumn("_home", home_cells(*places)).withColumn(
+        "_cell", F.explode(F.sequence("_home.first", "_home.last")))
+    best = cut_lineage(_nearest(at_home.join(points, "_cell").select(*pair), k))
+
+    @F.pandas_udf("array<long>")
+    def other_cells(limit: pd.Series, *columns: pd.Series) -> pd.Series:
+        rows, limits, found = np.column_stack(columns), limit.to_numpy(), []
+        for i in range(0, len(rows), LOOKUP_ROWS):
+            part = rows[i:i + LOOKUP_ROWS]
+            at, cell = tree.cells_within(part, limits[i:i + LOOKUP_ROWS])
+            order = np.argsort(at, kind="stable")
+            found += np.split(cell[order], np.searchsorted(at[order], np.arange(1, len(part))))
+        return pd.Series(found, dtype=object)
+
+    limits = best.groupBy("_qid").agg(F.max("_d2").alias("_limit"))
+    reach = F.col("_limit") / (1 + max_error) ** 2
+    around = queries.join(limits, "_qid").withColumn("_cell", F.explode(other_cells(reach, *places)))
+    others = around.join(points, "_cell").where(distance <= F.col("_limit")).select(*pair)
+    figures = _nearest(best.unionByName(others), k).groupBy("_qid").agg(
+        F.avg("t_label").alias("prediction"), F.avg(F.sqrt("_d2")).alias("mean_distance"))
+    return queries.join(figures, "_qid").select("event_id", "prediction", "mean_distance", *carry)

@@ -14,10 +14,11 @@ from riskatlas.operators import features as feats
 from riskatlas.operators import knn, models, stats
 from riskatlas.operators.analysis import analysis_events
 from riskatlas.plans import inputs
-from riskatlas.session import cut_lineage, scratch_path
+from riskatlas.session import scratch_path
 from riskatlas.sources import files
 
 _SAVED_MODELS: dict[tuple[str, str], str] = {}
+_MODEL_ROWS: dict[tuple[str, str], str] = {}
 
 
 def country_dictionary(spark: SparkSession, root: str) -> DataFrame:
@@ -34,9 +35,14 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
     """Feature rows with every feature and the label present, with split.
 
-    Materialised in the checkpoint folder: every model job reads these rows
-    several times (fit, predict, evaluate)."""
-    return cut_lineage(feats.model_rows(feature_table(spark, root)))
+    Every model job reads these rows several times (fit, predict, evaluate), so
+    they are stored once per session and event lake."""
+    slot = (spark.sparkContext.applicationId, inputs.events_lake(spark, root))
+    if slot not in _MODEL_ROWS:
+        path = scratch_path(spark, "model-rows")
+        feats.model_rows(feature_table(spark, root)).write.parquet(path)
+        _MODEL_ROWS[slot] = path
+    return spark.read.parquet(_MODEL_ROWS[slot])
 
 
 def features_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
@@ -98,12 +104,8 @@ def saved_risk_model(spark: SparkSession, root: str) -> str:
     from the tables under ``root``; trained and saved on first use."""
     key = (spark.sparkContext.applicationId, root)
     if key not in _SAVED_MODELS:
-        clean = inputs.clean_events(spark, root)
-        dictionary = feats.country_dictionary(clean)
-        rows = cut_lineage(feats.model_rows(
-            feats.feature_table(analysis_events(clean), dictionary)))
-        model = models.fit_gradient_boosting(rows)
-        _SAVED_MODELS[key] = models.save_bundle(model, dictionary,
+        model = models.fit_gradient_boosting(model_rows(spark, root))
+        _SAVED_MODELS[key] = models.save_bundle(model, country_dictionary(spark, root),
                                                 scratch_path(spark, "risk-model"))
     return _SAVED_MODELS[key]
 
@@ -121,21 +123,25 @@ def gradient_boosting(spark: SparkSession, root: str) -> DataFrame:
     return _public(models.gradient_boosting(model_rows(spark, root), model))
 
 
-def _knn(spark: SparkSession, root: str, exact: bool) -> DataFrame:
+# Most that the approximate search may exceed the distance of a true neighbour.
+MAX_DISTANCE_ERROR = 0.2
+
+
+def _knn(spark: SparkSession, root: str, max_error: float) -> DataFrame:
     rows = model_rows(spark, root)
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
-    return knn.knn_regression(train, test, k=9, exact=exact)
+    return knn.knn_regression(train, test, k=9, max_error=max_error)
 
 
 def knn_regression(spark: SparkSession, root: str) -> DataFrame:
     """Exact nine-nearest-neighbour predictions for the test rows."""
-    return _knn(spark, root, exact=True).select("event_id", "prediction")
+    return _knn(spark, root, max_error=0.0).select("event_id", "prediction")
 
 
 def knn_regression_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate nine-nearest-neighbour predictions with mean distances."""
-    return _knn(spark, root, exact=False)
+    return _knn(spark, root, MAX_DISTANCE_ERROR)
 
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -42,8 +42,9 @@ def built_rows(n, seed, clustered=True):
 
 
 @pytest.mark.parametrize("seed, clustered", [(1, True), (2, False)])
-@pytest.mark.parametrize("exact", [True, False])
-def test_knn_against_brute_force(spark, seed, clustered, exact):
+@pytest.mark.parametrize("max_error", [0.0, 0.2])
+def test_knn_against_brute_force(spark, monkeypatch, seed, clustered, max_error):
+    monkeypatch.setattr(knn, "ROWS_PER_CELL", 4)
     rows = built_rows(400, seed, clustered)
     train, test = rows[::2] + rows[400:], rows[1:400:2]
     schema = "event_id long, " + ", ".join(f"{f} double" for f in FEATURES) + f", {LABEL} double"
@@ -51,15 +52,14 @@ def test_knn_against_brute_force(spark, seed, clustered, exact):
     tdf = spark.createDataFrame([[r[c] for c in cols] for r in train], schema)
     qdf = spark.createDataFrame([[r[c] for c in cols] for r in test], schema)
     got = {r.event_id: (r.prediction, r.mean_distance)
-           for r in knn.knn_regression(tdf, qdf, k=9, exact=exact).collect()}
+           for r in knn.knn_regression(tdf, qdf, k=9, max_error=max_error).collect()}
     want = brute_force(train, test, 9)
     assert set(got) == set(want)
-    if exact:
+    if not max_error:
         for i, (p, d) in want.items():
             assert got[i][0] == pytest.approx(p) and got[i][1] == pytest.approx(d)
     else:
-        close = sum(got[i][1] <= 1.2 * want[i][1] + 1e-9 for i in want)
-        assert close >= 0.9 * len(want)
+        assert all(got[i][1] <= 1.2 * want[i][1] + 1e-9 for i in want)
         assert all(got[i][1] >= want[i][1] - 1e-9 for i in want)
 
 
@@ -139,10 +139,10 @@ def test_regression_metrics_formula(spark):
     assert got["c"][2] is None
 
 
-def test_knn_splits_a_crowded_cell_and_stays_exact(spark, monkeypatch):
-    # A third of the train rows share their three widest features and differ
-    # only in the others, so they crowd one grid cell.
-    monkeypatch.setattr(knn, "DENSE_CELL", 16)
+def test_knn_is_exact_in_a_crowded_place_and_for_far_outliers(spark, monkeypatch):
+    # A third of the train rows share three features and differ only in the
+    # others; some test rows lie far from all train rows.
+    monkeypatch.setattr(knn, "ROWS_PER_CELL", 4)
     rnd = random.Random(11)
     rows = built_rows(300, 7, clustered=False)
     crowd = []
@@ -153,6 +153,7 @@ def test_knn_splits_a_crowded_cell_and_stays_exact(spark, monkeypatch):
         crowd.append(row)
     rows = rows + crowd
     train, test = rows[::2], rows[1::2]
+    test += [dict(rows[0], event_id=5000 + i, **{FEATURES[i]: 10.0 ** (3 + i)}) for i in range(5)]
     schema = "event_id long, " + ", ".join(f"{f} double" for f in FEATURES) + f", {LABEL} double"
     cols = ["event_id"] + FEATURES + [LABEL]
     tdf = spark.createDataFrame([[r[c] for c in cols] for r in train], schema)
@@ -160,3 +161,28 @@ def test_knn_splits_a_crowded_cell_and_stays_exact(spark, monkeypatch):
     got = {r.event_id: r.prediction for r in knn.knn_regression(tdf, qdf, k=9).collect()}
     want = brute_force(train, test, 9)
     assert all(got[i] == pytest.approx(want[i][0]) for i in want)
+
+
+def test_cells_split_the_train_rows_evenly_and_hold_every_neighbour():
+    rng = np.random.default_rng(3)
+    rows = np.column_stack([rng.integers(0, 50, 4000), rng.pareto(1, 4000) * 10, np.zeros(4000)])
+    tree = knn.grow_tree(rows)
+    cells = tree.first[tree.leaf(rows)]
+    numbers, counts = np.unique(cells, return_counts=True)
+    assert len(numbers) > 60 and counts.max() < 64
+    low = np.array([rows[cells == c].min(axis=0) for c in numbers])
+    high = np.array([rows[cells == c].max(axis=0) for c in numbers])
+    tree.measure(numbers, counts, low, high, k=9)
+    at, found = tree.cells_within(rows[:50], np.full(50, 25.0))
+    for i in range(50):
+        home = tree.home[tree.leaf(rows[i:i + 1])[0]]
+        reached = set(found[at == i]) | set(range(tree.first[home], tree.last[home] + 1))
+        near = ((rows - rows[i]) ** 2).sum(axis=1) <= 25.0
+        assert set(cells[near]) <= reached
+        assert len(found[at == i]) < len(numbers) / 2
+
+
+def test_knn_without_train_rows(spark):
+    schema = "event_id long, " + ", ".join(f"{f} double" for f in FEATURES) + f", {LABEL} double"
+    test = spark.createDataFrame([[10] + [0.0] * 9 + [0.0]], schema)
+    assert knn.knn_regression(test.limit(0), test).collect() == [(10, None, None)]
