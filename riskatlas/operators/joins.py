@@ -179,3 +179,15 @@ def pending_transforms(inventory: DataFrame) -> DataFrame:
                  .select("feed", "file_date").distinct())
     return (raw.join(converted, ["feed", "file_date"], "left_anti")
             .select("feed", F.col("path"), "file_date").distinct())
+
+
+def new_raw_files(inventory: DataFrame) -> DataFrame:
+    """Raw files still to convert: those of days without a Parquet file of the
+    same feed, and late ones, modified after the newest Parquet file of their
+    feed and day."""
+    dated = inventory.filter(F.col("file_date").isNotNull())
+    converted = (dated.filter(F.col("zone") == "parquet").groupBy("feed", "file_date")
+                 .agg(F.max("last_modified").alias("_newest"), F.lit(True).alias("_converted")))
+    return (dated.filter(F.col("zone") == "raw").join(converted, ["feed", "file_date"], "left")
+            .filter(F.col("_converted").isNull() | (F.col("last_modified") > F.col("_newest")))
+            .select("feed", "path", "file_date").distinct())

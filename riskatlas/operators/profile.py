@@ -6,8 +6,11 @@ tasks; no column gets its own job and no group is collected into one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
@@ -80,26 +83,37 @@ def column_extremes(df: DataFrame, k: int = 5) -> DataFrame:
     """Up to ``k`` lowest and ``k`` highest distinct non-null values of every
     column, compared in the column's own type.
 
-    Columns are unpivoted into one typed value slot each (number, date or
-    text), de-duplicated with a partial aggregate, and the top-k per column
-    and side is a row-number filter that Spark applies per partition before
-    the final shuffle.
+    Each task first cuts its rows to the ``k`` extreme distinct values per column
+    and side, column by column in Arrow batches, so only these are shuffled.
     """
-    entries = []
+    typed, slots = [], {}
     for f in df.schema.fields:
-        is_num = isinstance(f.dataType, NumericType)
-        is_date = isinstance(f.dataType, DateType)
         c = F.col(f"`{f.name}`")
-        entries.append(F.struct(
-            F.lit(f.name).alias("column_name"),
-            (c.cast("double") if is_num else F.lit(None).cast("double")).alias("value_num"),
-            (c if is_date else F.lit(None).cast("date")).alias("value_date"),
-            (c.cast("string") if not (is_num or is_date) else F.lit(None).cast("string"))
-            .alias("value_text")))
-    values = (df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-              .filter(F.coalesce(F.col("value_num").isNotNull(), F.lit(False))
-                      | F.col("value_date").isNotNull() | F.col("value_text").isNotNull())
-              .distinct())
+        slots[f.name] = ("value_num" if isinstance(f.dataType, NumericType)
+                         else "value_date" if isinstance(f.dataType, DateType) else "value_text")
+        typed.append(c.cast({"value_num": "double", "value_date": "date", "value_text": "string"}
+                            [slots[f.name]]).alias(f.name))
+
+    def cut(values: pa.Array) -> pa.Array:
+        values = pc.unique(values.drop_null())
+        order = pc.sort_indices(values)
+        ends = order if len(order) <= 2 * k else pa.concat_arrays([order[:k], order[-k:]])
+        return values.take(ends)
+
+    def extremes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[str, pa.Array] = {}
+        for batch in batches:
+            for name, column in zip(slots, batch.columns):
+                best[name] = cut(pa.concat_arrays([best[name], column]) if name in best else column)
+        for name, values in best.items():
+            empty = {"value_num": pa.float64(), "value_date": pa.date32(), "value_text": pa.string()}
+            columns = {s: values.cast(t) if s == slots[name] else pa.nulls(len(values), t)
+                       for s, t in empty.items()}
+            yield pa.RecordBatch.from_pydict(
+                {"column_name": pa.array([name] * len(values), pa.string()), **columns})
+
+    values = df.select(*typed).mapInArrow(
+        extremes, "column_name string, value_num double, value_date date, value_text string").distinct()
     keys = ["value_num", "value_date", "value_text"]
     low = Window.partitionBy("column_name").orderBy(*[F.col(x).asc_nulls_last() for x in keys])
     high = Window.partitionBy("column_name").orderBy(*[F.col(x).desc_nulls_last() for x in keys])

@@ -18,9 +18,10 @@ from riskatlas.session import cut_lineage
 
 def rows_before(hist: DataFrame, groups: list[str], order: list[Column],
                 count_col: str = "_n", out: str = "_before",
-                num_ranges: int | None = None) -> DataFrame:
+                num_ranges: int | None = None, total: str | None = None) -> DataFrame:
     """For a histogram with one row per (groups, sort key), add ``out`` = the
-    number of rows of the same group that sort strictly before it.
+    number of rows of the same group that sort strictly before it, and, if
+    ``total`` names a column, the number of rows of the group.
 
     ``order`` gives the sort expressions within a group (with their null
     ordering); ``count_col`` holds the rows per histogram entry.
@@ -37,15 +38,18 @@ def rows_before(hist: DataFrame, groups: list[str], order: list[Column],
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(
         "_range", *groups,
-        F.coalesce(F.sum("_range_rows").over(earlier), F.lit(0)).alias("_offset"))
+        F.coalesce(F.sum("_range_rows").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_range_rows").over(Window.partitionBy(*groups)).alias("_group_rows"))
     within = (Window.partitionBy("_range", *groups).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, -1))
     cond = [ranged["_range"] == offsets["_range"]] + [
         ranged[g].eqNullSafe(offsets[g]) for g in groups]
-    joined = ranged.join(offsets, cond, "inner").select(ranged["*"], offsets["_offset"])
+    joined = ranged.join(offsets, cond, "inner").select(
+        ranged["*"], offsets["_offset"], offsets["_group_rows"])
     return joined.select(
         *[c for c in hist.columns],
         (F.col("_offset") + F.coalesce(F.sum(count_col).over(within), F.lit(0))).alias(out),
+        *([F.col("_group_rows").alias(total)] if total else []),
     )
 
 
@@ -61,10 +65,7 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str,
     v = F.col(value).cast("double")
     hist = (df.filter(F.col(value).isNotNull())
               .groupBy(*groups, v.alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
-    placed = rows_before(hist, groups, [F.col("_v").asc()])
-    sizes = hist.groupBy(*groups).agg(F.sum("_n").alias("_total"))
-    cond = [placed[g].eqNullSafe(sizes[g]) for g in groups]
-    placed = placed.join(sizes, cond, "inner").select(placed["*"], sizes["_total"])
+    placed = rows_before(hist, groups, [F.col("_v").asc()], total="_total")
     # For each wanted statistic, the two order-statistic indices around its
     # position; a histogram entry covers indices [_before, _before + _n).
     picks = []

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskatlas.operators.quantiles import rows_before
+from riskatlas.session import scratch_path
 
 
 def _order_exprs(order: list[tuple[str, bool]]) -> list[Column]:
@@ -32,7 +33,11 @@ def competition_rank(df: DataFrame, order: list[tuple[str, bool]], name: str,
     keys = [c for c, _ in order]
     hist = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     placed = rows_before(hist, [], _order_exprs(order), num_ranges=num_ranges)
-    ranked_keys = placed.select(*keys, (F.col("_before") + 1).alias(name))
+    # Stored as Parquet, so that Spark knows their size and broadcasts them by
+    # its own rule instead of shuffling the full rows.
+    path = scratch_path(df.sparkSession, "ranks")
+    placed.select(*keys, (F.col("_before") + 1).alias(name)).write.parquet(path)
+    ranked_keys = df.sparkSession.read.parquet(path)
     cond = [df[k].eqNullSafe(ranked_keys[k]) for k in keys]
     return df.join(ranked_keys, cond, "left").select(df["*"], ranked_keys[name])
 

@@ -87,8 +87,8 @@ def register_lake(spark: SparkSession, root: str, database: str = LAKE_DATABASE)
     """Expose the clean lakes over ``root`` to SQL where they lie, as partitioned
     external tables ``events`` and ``gkg_counts`` in ``database``."""
     return lake.register_lake(spark, database, {
-        "events": (inputs.events_lake(spark, root), "date_added"),
-        "gkg_counts": (inputs.counts_lake(spark, root), "date")})
+        "events": (inputs.events_lake(spark, root), "date_added", schemas.CLEAN_EVENTS_SCHEMA),
+        "gkg_counts": (inputs.counts_lake(spark, root), "date", CLEAN_COUNTS_SCHEMA)})
 
 
 def gold_events(spark: SparkSession, root: str, table: str = "gold_events") -> DataFrame:

@@ -90,11 +90,11 @@ def _location(spark: SparkSession, table: str) -> str:
     return _plain(rows[0]["data_type"]) if rows else ""
 
 
-def register_lake(spark: SparkSession, database: str, tables: dict[str, tuple[str, str]],
-                  ) -> DataFrame:
+def register_lake(spark: SparkSession, database: str,
+                  tables: dict[str, tuple[str, str, StructType]]) -> DataFrame:
     """Register partitioned Parquet folders as external tables.
 
-    ``tables`` maps a table name to (folder, partition column).  The database
+    ``tables`` maps a table name to (folder, partition column, schema).  The database
     is created if missing, existing partitions are discovered, and
     registering the same folders again changes nothing.  A table that points to
     another folder is pointed to the given one; files are never touched.  Returns one row per table with its
@@ -102,12 +102,14 @@ def register_lake(spark: SparkSession, database: str, tables: dict[str, tuple[st
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     results = None
-    for name, (path, key) in tables.items():
+    for name, (path, key, schema) in tables.items():
         full = f"`{database}`.`{name}`"
         if spark.catalog.tableExists(f"{database}.{name}") and _location(spark, full) != _plain(path):
             spark.sql(f"DROP TABLE {full}")
         if not spark.catalog.tableExists(f"{database}.{name}"):
-            spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet PARTITIONED BY (`{key}`) "
+                      f"LOCATION '{path}'")
         spark.catalog.recoverPartitions(f"{database}.{name}")
         t = spark.table(full)
         summary = t.agg(

@@ -144,10 +144,10 @@ def test_lake_replaces_days_so_reruns_add_nothing(spark, scratch_dir):
     lake.write_partitioned(cleaned, path, "date")
     lake.write_partitioned(cleaned, path, "date")
     assert spark.read.parquet(path).count() == 2
-    out = lake.register_lake(spark, "riskatlas_test_lake", {"gkg_counts": (path, "date")})
+    out = lake.register_lake(spark, "riskatlas_test_lake", {"gkg_counts": (path, "date", schemas.CLEAN_COUNTS_SCHEMA)})
     assert [(r.table_name, r.partitions, r.n_rows) for r in out.collect()] == [
         ("gkg_counts", 1, 2)]
-    again = lake.register_lake(spark, "riskatlas_test_lake", {"gkg_counts": (path, "date")})
+    again = lake.register_lake(spark, "riskatlas_test_lake", {"gkg_counts": (path, "date", schemas.CLEAN_COUNTS_SCHEMA)})
     assert again.collect() == out.collect()
 
 
@@ -213,3 +213,38 @@ def test_links_of_unusual_anchors(spark):
     pages = spark.createDataFrame([("http://h.example/i.html", None, html)],
                                   "page_url string, fetched_at timestamp, html string")
     assert [r.href for r in links.extract_links(pages).collect()] == ["right.zip", "two.zip", "line\nbreak", "last"]
+
+
+def test_daily_refresh_adds_new_and_late_files_once(spark, scratch_dir):
+    from riskatlas import schemas
+    from riskatlas.plans.daily_refresh import daily_refresh
+
+    # Made-up event lines: only the id, the root flag, the country and the day are filled.
+    def line(event_id, day):
+        values = {"global_event_id": str(event_id), "is_root_event": "0",
+                  "action_geo_country_code": "FR", "date_added": day}
+        return "\t".join(values.get(f, "") for f in schemas.EVENT_FIELDS) + "\n"
+
+    key = lambda day, name: f"raw/events/year=2024/month=08/day={day}/{name}.CSV"
+    write(f"{scratch_dir}/{key('01', 'main')}", line(1, "20240801") + line(2, "20240801"))
+    write(f"{scratch_dir}/{key('02', 'main')}", line(4, "20240802") + line(5, ""))
+    lakes = {feed: f"{scratch_dir}/lake/{feed}" for feed in ("events", "gkg_counts")}
+    database = "refresh_" + scratch_dir.rsplit("-", 1)[-1]
+
+    def refresh(*listed):
+        listing = spark.createDataFrame([(k, 1, dt.datetime(2024, 8, d)) for k, d in listed],
+                                        "key string, size long, last_modified timestamp_ntz")
+        got = daily_refresh(spark, scratch_dir, listing, lakes, database)
+        return {(r.table_name, r.day and r.day.day): (r.rows_before, r.rows_after) for r in got.collect()}
+
+    gold = {("gold_counts", None): (0, 0)}
+    assert refresh((key("01", "main"), 2)) == gold | {("events", 1): (0, 2), ("gold_events", None): (0, 2)}
+    # A late file of the converted day repeats one stored row; the next day is new.
+    write(f"{scratch_dir}/{key('01', 'late')}", line(2, "20240801") + line(3, "20240801"))
+    files = [(key("01", "main"), 2), ("parquet/events/date_added=2024-08-01/part.parquet", 3),
+             (key("01", "late"), 4), (key("02", "main"), 4)]
+    assert refresh(*files) == gold | {
+        ("events", 1): (2, 3), ("events", 2): (0, 1), ("events", None): (0, 1), ("gold_events", None): (2, 5)}
+    assert refresh(*files) == gold | {
+        ("events", 1): (3, 3), ("events", 2): (1, 1), ("events", None): (1, 1), ("gold_events", None): (5, 5)}
+    assert spark.table(f"{database}.events").where("date_added = '2024-08-02'").count() == 1
