@@ -7,30 +7,34 @@ stored as Parquet and read again as the next step's documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskatlas.llm import mixing, near_duplicates, packing, private_data, queries, toxicity
 from riskatlas.session import read_table, scratch_path
 
 
+def _whole(docs: DataFrame) -> Column:
+    """All columns as one named ``document``, out of the way of those a stage adds."""
+    return F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     model = toxicity.train_toxicity_model(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.with_toxicity(docs, model, name="_toxicity").where(
-        F.col("_toxicity") < queries.TOXIC_SCORE).drop("_toxicity")
+    scored = toxicity.with_toxicity(docs.select("text", _whole(docs)), model)
+    return scored.where(F.col("toxicity") < queries.TOXIC_SCORE).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest
     doc_id, nulls last, and the first in the table among equal ones."""
-    place = F.monotonically_increasing_id()
-    placed = docs.withColumn("_place", place)
+    placed = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("place"), _whole(docs))
     # Ranks by (doc_id, place) as one sortable key, so that the kept row is unique.
-    key = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_place")
+    key = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "place")
     groups = near_duplicates.near_duplicate_groups(placed.select(key.alias("key"), "text"), "key")
-    kept = groups.where("key = component_id").select(F.col("key._place").alias("_place"))
-    return placed.join(kept, "_place", "left_semi").drop("_place")
+    kept = groups.where("key = component_id").select(F.col("key.place").alias("place"))
+    return placed.select("place", "document").join(kept, "place", "left_semi").select("document.*")
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +45,9 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mixture of sources in shuffled shards; documents taken twice appear twice."""
-    return mixing.draw_mixture(queries.planned_mixture(docs)).select(*docs.columns)
+    sized = docs.select("doc_id", "source", mixing.count_words().alias("size"), _whole(docs))
+    planned = mixing.plan_mixture(sized, queries.mixture_targets(sized), queries.N_SHARDS)
+    return mixing.draw_mixture(planned).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -112,8 +112,9 @@ def plan_mixture(docs: DataFrame, targets: DataFrame, n_shards: int, size: str =
 
 def draw_mixture(planned: DataFrame, key: str = "doc_id", seed: int = 17) -> DataFrame:
     """The documents of each shard, once for each time they are taken, in a
-    random order inside their shard; adds ``shard`` and drops ``shards``."""
-    drawn = planned.select("*", F.posexplode("shards").alias("_copy", "shard")).drop("shards")
+    random order inside their shard; adds ``shard``, in place of any column of that
+    name, and drops ``shards``."""
+    drawn = planned.drop("shard").select("*", F.posexplode("shards").alias("_copy", "shard")).drop("shards")
     spread = F.xxhash64(F.lit(seed + 2), F.col(key), "_copy")
     return drawn.withColumn("_spread", spread).repartitionByRange("shard", "_spread") \
         .sortWithinPartitions("shard", "_spread").drop("_spread", "_copy")

@@ -86,12 +86,6 @@ def mixture_targets(docs: DataFrame) -> DataFrame:
         "source string, source_size long, target double")
 
 
-def planned_mixture(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``size`` in words, and the shards that take each."""
-    docs = docs.withColumn("size", mixing.count_words())
-    return mixing.plan_mixture(docs, mixture_targets(docs), N_SHARDS)
-
-
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words of every document that the mixture takes, beside its source's target."""
     docs = cut_lineage(read_table(spark, sf_dir, "documents").select(

@@ -343,6 +343,15 @@ def test_packing_round_trip(spark, docs, texts, no_docs):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_archives_and_main_text_of_no_pages(spark):
+    pages = _stored(spark, spark.createDataFrame([], "page_id long, url string, html string, main_text string"))
+    path = scratch_path(spark, "test-archive")
+    web_archive.write_captures(pages, path)
+    assert web_archive.assemble_captures(web_archive.read_records(spark, path)).count() == 0
+    found = main_text.with_main_text(pages)
+    assert found.columns == pages.columns and found.count() == 0
+
+
 def test_blocks_of_broken_pages():
     texts_of = lambda page: [b.text for b in text_blocks(page)]
     assert texts_of("<p>a &amp; b<p><b>c</b>d<br>e &lt;x&gt;<!-- <p>no --><script>if (a<b) '</p>'</script>f") == [
