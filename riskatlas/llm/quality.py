@@ -1,10 +1,10 @@
 """Quality rules: counts of symbols and repeats, and compression bands.
 
 Text that zstandard shrinks too well repeats itself; text that it hardly
-shrinks is noise, such as encoded data.  How far honest prose shrinks depends on
-its length, so each length has its own band.  The whole text must lie in its
-band, and so must most of its fixed-size chunks, which finds a repetitive or
-random half that the whole text's ratio hides.
+shrinks is noise, such as base64.  (Hexadecimal digits shrink as far as prose and
+pass.)  How far honest prose shrinks depends on its length, so each length has its
+own band.  The whole text must lie in its band, and so must most of its fixed-size
+chunks, which finds a repetitive or random half that the whole text's ratio hides.
 """
 
 from __future__ import annotations
@@ -24,8 +24,12 @@ MAX_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
 
 # (bytes from, least ratio, greatest ratio) of uncompressed to compressed size.
-BANDS = ((0, 0.0, 2.0), (128, 0.8, 2.2), (512, 1.1, 2.8), (2048, 1.3, 3.6),
-         (8192, 1.4, 4.5), (65536, 1.4, 6.0))
+# From 256 bytes the least ratios lie above those of base64 and random characters
+# and below those of prose.  Under that the two overlap in some languages, but
+# encoded data so short has too few words to be kept.
+BANDS = ((0, 0.0, 2.0), (128, 0.8, 2.2), (256, 1.13, 2.2), (320, 1.16, 2.2), (384, 1.21, 2.2),
+         (512, 1.24, 2.8), (700, 1.28, 2.8), (1024, 1.33, 2.8), (2048, 1.4, 3.6),
+         (8192, 1.45, 4.5), (65536, 1.45, 6.0))
 CHUNK_BYTES = 4096
 MAX_BAD_CHUNK_SHARE = 0.3
 

@@ -5,6 +5,7 @@ All texts, addresses and numbers below are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -167,6 +168,22 @@ def test_compression_bands_reject_noise_and_repetition():
     assert not quality.in_band(5000, 1.05) and quality.compression(os.urandom(9000), packer)[1] == 1
 
 
+def test_encoded_data_is_rejected_at_every_length():
+    rng, packer = random.Random(5), quality.zstandard.ZstdCompressor(level=3)
+    lines = lambda s: "\n".join(s[i:i + 76] for i in range(0, len(s), 76))
+    starts = [band[0] for band in quality.BANDS]
+    for size in {*starts[1:], *(s - 1 for s in starts[1:]), 3000, 4096, 100_000}:
+        encoded = lines(base64.b64encode(rng.randbytes(size)).decode())[:size]
+        printable = "".join(rng.choices([chr(c) for c in range(32, 127)], k=size))
+        for noise in (encoded, printable):
+            *_, ratio, bad_share, kept = quality.assess(noise, packer)
+            assert not kept, size
+            assert size < 256 or bad_share == 1 and not quality.in_band(size, ratio), size
+    clean = prose(rng, 3000)[:12_000]
+    assert quality.assess(clean, packer)[-1]
+    assert not quality.assess(clean + "\n" + lines(base64.b64encode(rng.randbytes(21_000)).decode()), packer)[-1]
+
+
 def test_shards_are_contiguous_and_balanced(spark, docs, texts, no_docs):
     rows = sharding.shard_by_bytes(docs, 8).collect()
     assert len(rows) == len(texts) + 2
