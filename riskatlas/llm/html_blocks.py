@@ -2,7 +2,7 @@
 
 Works on broken markup as browsers do: unclosed elements end with their parent,
 stray end tags are ignored, and what follows an unclosed comment or script is
-part of it.
+part of it.  Of the elements whose content is skipped, only an svg can close itself.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from typing import NamedTuple
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/>])(?:[^\"'>]|\"[^\"]*\"|'[^']*')*+>(?<=/>)"
+    r"|<(script|style|title|noscript|template|textarea|iframe|svg)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+>|[^>]*(?:>|\Z))", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)

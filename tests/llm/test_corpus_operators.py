@@ -379,6 +379,16 @@ def test_blocks_of_broken_pages():
         "y z", ("div", ".site", ".menu", "li"), 3)
 
 
+def test_text_after_icons_is_kept():
+    texts_of = lambda page: [b.text for b in text_blocks(page)]
+    for icon in ("<svg-icon name=x></svg-icon>", "<template-x></template-x>", "<title-bar></title-bar>", "<svg/>",
+                 '<svg class="a > b" />', "<SVG width='1'\n/>", "<svg><path d='M0'/><text>no</text></svg>",
+                 '<svg a="/>">no</svg>', "<script src=x/>no</script>"):
+        page = f"<div>{icon}<p>first</p>{icon}<p>second</p></div>"
+        assert texts_of(page) == ["first", "second"], icon
+        assert [b.path for b in text_blocks(page)][-1][-1] == "p", icon
+
+
 def test_block_labeller_on_unseen_layouts(spark):
     params = main_text.train_block_labeller()
     rng = np.random.default_rng(12345)
