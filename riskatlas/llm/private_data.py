@@ -38,10 +38,23 @@ EMAIL_NAME_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9]{4})")
 SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 NOT_DIGITS = re.compile(r"[^0-9]+")
 
+# Characters of an account number, without spaces, by country.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD FK", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC",
+    33: "RU"}
+IBAN_LENGTHS = {country: n for n, countries in IBAN_COUNTRIES.items() for country in countries.split()}
+# In fours with or without spaces, the longest first.
+IBANS = {n: re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){%d}(?: ?[A-Z0-9]{%d})\b" % divmod(n - 4, 4)
+                       if n % 4 else r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){%d}\b" % (n // 4 - 1))
+         for n in range(34, 14, -1)}
+
 
 def luhn_valid(digits: str) -> bool:
     """Luhn checksum of a digit string."""
@@ -66,6 +79,22 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             floor = match.end()
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, each as long as its country's are: capitals or digits that
+    follow are not part of it.  Other countries' may end after any word."""
+    end = 0
+    for start in (m.start() for m in IBAN_START.finditer(text)):
+        if start < end:
+            continue
+        length = IBAN_LENGTHS.get(text[start:start + 2])
+        for n in [length] if length else IBANS:
+            match = IBANS[n].match(text, start)
+            if match and iban_valid(match[0]):
+                end = match.end()
+                yield start, end
+                break
+
+
 def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
     """Confirmed spans of every kind, before scoring."""
     if "@" in text:
@@ -82,9 +111,8 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
         for match in PHONE.finditer(text):
             if 8 <= len(NOT_DIGITS.sub("", match[0])) <= 15:
                 yield "phone", *match.span()
-    for match in IBAN.finditer(text):
-        if iban_valid(match[0]):
-            yield "iban", *match.span()
+    for start, end in _ibans(text):
+        yield "iban", start, end
     for match in SSN.finditer(text):
         yield "ssn", *match.span()
 

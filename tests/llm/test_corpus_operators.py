@@ -253,6 +253,25 @@ def test_checksums_context_and_redaction(spark, docs, no_docs):
     assert private_data.with_private_data(no_docs).count() == 0
 
 
+# Published example numbers and one of a made-up country, not real accounts.
+ACCOUNTS = ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332",
+            "SE45 5000 0000 0583 9825 7466", "CZ65 0800 0000 1920 0014 5399", "RO49 AAAA 1B31 0075 9384 0000",
+            "PL61 1090 1014 0000 0712 1981 2874", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947",
+            "XX83 1234 5678 9012 3456"]
+
+
+@pytest.mark.parametrize("account", ACCOUNTS)
+def test_account_numbers_end_where_their_country_says(account):
+    for number in (account, account.replace(" ", "")):
+        assert private_data.iban_valid(number)
+        for after in ("", " now", " BIC GIBAATWW", " 2024", " A 1", " " + ACCOUNTS[1], ", EUR 1000"):
+            text = f"REF AB12 3456 {number}{after}"
+            assert (14, 14 + len(number)) in list(private_data._ibans(text)), text
+        assert not list(private_data._ibans(number + "1"))
+    text = f"Pay {account} BIC GIBAATWW"
+    assert account[5:] not in private_data.redact(text, private_data.find_spans(text))
+
+
 def test_archive_round_trip(spark):
     big = "<p>" + "é\r\n\r\nWARC/1.1\r\n" * 20
     pages = [(3, "http://a.example/ x\r\ny", big), (2, None, big), (9, "u", big), (1, "", "short"), (4, "u", "short"),
