@@ -3,9 +3,11 @@
 A text's UTF-8 bytes are cut where a gear hash of the last 32 bytes matches a
 mask, so an edit moves only the cuts beside it and all other chunks keep their
 digests.  Cutting is normalised: a strict mask applies up to the usual chunk
-size and a loose one beyond it, which keeps sizes near that size.
+size and a loose one beyond it, which keeps sizes near that size.  Chunks that begin
+in the first FINE_BYTES of a text are much smaller, so that short texts have several
+and still share some after an edit.
 
-A fingerprint is the sorted set of the text's chunks, each written as 12 hex
+A fingerprint is the sorted list of the text's chunks with repeats, each written as 12 hex
 digits of its digest and 2 of its length less one, without separators.  The
 containment of one fingerprint in another is the share of the first one's chunk
 bytes that the other holds as well.  An empty text has the empty fingerprint,
@@ -15,6 +17,7 @@ which is contained wholly in an empty one and not at all in any other.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -28,6 +31,9 @@ from riskatlas.llm.batches import in_small_batches
 
 MIN_CHUNK, USUAL_CHUNK, MAX_CHUNK = 16, 64, 256
 STRICT_BITS, LOOSE_BITS = 8, 4
+FINE_BYTES = 128
+FINE_MIN_CHUNK, FINE_USUAL_CHUNK, FINE_MAX_CHUNK = 4, 12, 32
+FINE_STRICT_BITS, FINE_LOOSE_BITS = 3, 2
 DIGEST_CHARS = 12
 ENTRY_CHARS = DIGEST_CHARS + 2
 
@@ -48,42 +54,53 @@ def gear_hashes(data: bytes) -> np.ndarray:
     return hashes
 
 
+def _cuts(hashes: np.ndarray, strict_bits: int, loose_bits: int) -> tuple[list[int], list[int]]:
+    """Offsets behind the bytes whose hash matches the strict and the loose mask."""
+    loose = np.flatnonzero(hashes >> np.uint32(32 - loose_bits) == 0)
+    strict = loose[hashes[loose] >> np.uint32(32 - strict_bits) == 0]
+    return (strict + 1).tolist(), (loose + 1).tolist()
+
+
 def chunk_ends(data: bytes) -> list[int]:
     """End offsets of the chunks of ``data``."""
     hashes = gear_hashes(data)
-    loose = np.flatnonzero(hashes >> np.uint32(32 - LOOSE_BITS) == 0)
-    strict = loose[hashes[loose] >> np.uint32(32 - STRICT_BITS) == 0]
-    loose, strict = (loose + 1).tolist(), (strict + 1).tolist()
+    coarse = (*_cuts(hashes, STRICT_BITS, LOOSE_BITS), MIN_CHUNK, USUAL_CHUNK, MAX_CHUNK)
+    # The lowest 8 bits depend on the last 8 bytes only, so cuts recover soon after an edit.
+    fine = (*_cuts(hashes[:FINE_BYTES + FINE_MAX_CHUNK] << np.uint32(24), FINE_STRICT_BITS, FINE_LOOSE_BITS),
+            FINE_MIN_CHUNK, FINE_USUAL_CHUNK, FINE_MAX_CHUNK)
     ends, start, size = [], 0, len(data)
-    while size - start > MIN_CHUNK:
-        usual, end = start + USUAL_CHUNK, min(start + MAX_CHUNK, size)
-        k = bisect_left(strict, start + MIN_CHUNK)
-        if k < len(strict) and strict[k] < usual:
+    while start < size:
+        strict, loose, least, usual, most = fine if start < FINE_BYTES else coarse
+        end = min(start + most, size)
+        k = bisect_left(strict, start + least)
+        if k < len(strict) and strict[k] < start + usual:
             end = min(strict[k], end)
         else:
-            k = bisect_left(loose, usual)
+            k = bisect_left(loose, start + usual)
             if k < len(loose):
                 end = min(loose[k], end)
         ends.append(end)
         start = end
-    if start < size:
-        ends.append(size)
     return ends
 
 
 def fingerprint(text: str | None) -> str:
     """Fingerprint of one whole text."""
     data = (text or "").encode()
-    entries, start = set(), 0
+    entries, start = [], 0
     for end in chunk_ends(data):
         digest = xxhash.xxh3_64_hexdigest(data[start:end])
-        entries.add(f"{digest[:DIGEST_CHARS]}{end - start - 1:02x}")
+        entries.append(f"{digest[:DIGEST_CHARS]}{end - start - 1:02x}")
         start = end
     return "".join(sorted(entries))
 
 
-def _entries(print_: str) -> set[str]:
-    return {print_[i:i + ENTRY_CHARS] for i in range(0, len(print_), ENTRY_CHARS)}
+def _entries(print_: str) -> Counter[str]:
+    return Counter(print_[i:i + ENTRY_CHARS] for i in range(0, len(print_), ENTRY_CHARS))
+
+
+def _bytes(entries: Counter[str]) -> int:
+    return sum(n * (int(e[DIGEST_CHARS:], 16) + 1) for e, n in entries.items())
 
 
 def containment(inner: str, outer: str) -> float:
@@ -91,9 +108,7 @@ def containment(inner: str, outer: str) -> float:
     if inner == outer:
         return 1.0
     own = _entries(inner)
-    weight = {e: int(e[DIGEST_CHARS:], 16) + 1 for e in own}
-    shared = own & _entries(outer)
-    return sum(map(weight.get, shared)) / sum(weight.values()) if own else 0.0
+    return _bytes(own & _entries(outer)) / _bytes(own) if own else 0.0
 
 
 def with_fingerprints(docs: DataFrame, text: str = "text",

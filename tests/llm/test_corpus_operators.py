@@ -68,7 +68,9 @@ def test_chunks_cover_the_text_and_survive_an_edit():
     ends = fingerprints.chunk_ends(data)
     sizes = np.diff([0, *ends])
     assert ends[-1] == len(data) and sizes.max() <= fingerprints.MAX_CHUNK
-    assert sizes[:-1].min() >= fingerprints.MIN_CHUNK
+    fine = np.array([0, *ends[:-1]]) < fingerprints.FINE_BYTES
+    assert sizes[:-1][~fine[:-1]].min() >= fingerprints.MIN_CHUNK
+    assert sizes[fine].min() >= fingerprints.FINE_MIN_CHUNK and sizes[fine].max() <= fingerprints.FINE_MAX_CHUNK
     gear = 0
     for byte in data[:500]:
         gear = (gear * 2 + int(fingerprints.GEAR[byte])) % 2**32
@@ -79,6 +81,18 @@ def test_chunks_cover_the_text_and_survive_an_edit():
     assert 0.6 < fingerprints.containment(own, fingerprints.fingerprint(text[:len(text) * 2 // 3])) < 0.68
 
 
+def test_short_texts_share_chunks_after_an_edit():
+    rng = random.Random(7)
+    for size in range(30, 121, 10):
+        near, far = [], []
+        for _ in range(200):
+            text, other = prose(rng, 60)[:size], prose(rng, 60)[:size]
+            own, third = fingerprints.fingerprint(text), size // 3
+            near.append(fingerprints.containment(own, fingerprints.fingerprint(text[:-third] + other[:third])))
+            far.append(fingerprints.containment(own, fingerprints.fingerprint(other)))
+        assert np.mean(near) > 0.4 and np.mean(np.array(near) > 0) > 0.9 and np.mean(far) < 0.05, size
+
+
 def test_fingerprint_columns(spark, docs, texts, no_docs):
     paired = docs.withColumn("other", F.lit(texts[1]))
     rows = fingerprints.with_fingerprints(paired, "text", ["other"]).collect()
