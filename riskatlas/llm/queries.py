@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskatlas.llm import (
-    main_text, mixing, near_duplicates, packing, private_data, quality, sharding, toxicity, web_archive,
+    collocations, main_text, mixing, near_duplicates, packing, private_data, quality, sharding, toxicity,
+    web_archive,
 )
 from riskatlas.session import cut_lineage, read_table, scratch_path
 
@@ -125,3 +126,8 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = main_text.with_main_text(read_table(spark, sf_dir, "pages"))
     return pages.select("page_id", "url", F.col("main_text").alias("text"),
                         F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.phrase_collocations(read_table(spark, sf_dir, "documents"))
