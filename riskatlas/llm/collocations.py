@@ -11,9 +11,9 @@ A phrase that always goes on with the same word lies on an unbranched path.
 Such paths are compacted: only the longest phrase of each stays.
 
 Most pairs of words are too rare to be part of any phrase.  A first pass counts
-hashes of words and pairs, and a window ends where the next pair is too rare.
-The filter between the passes has a fixed size and never stops a frequent pair,
-so counts stay exact.
+hashes of one to three words, and a window ends where the next word would make
+too rare a pair or triple.  The filter between the passes has a fixed size and
+never stops a frequent one, so counts stay exact.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from riskatlas.llm.hash_filters import collect_filter, passes
 from riskatlas.session import cut_lineage
 
 MAX_WORDS = 5
+HASHED_WORDS = 3
 MIN_COUNT = 100
 TOP_PHRASES = 2_000
 NO_LANGUAGE = "und"
@@ -38,8 +39,8 @@ NO_LANGUAGE = "und"
 PIECE_END = b"\xff"
 TO_PIECES = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", PIECE_END * 10)
 BLOCK_BYTES = 1 << 20
-SLICE_WORDS = 1 << 20
-MAX_REMEMBERED_WORDS = 1_000_000
+SLICE_WORDS = 1 << 19
+MAX_REMEMBERED_WORDS = 250_000
 
 
 class _Vocabulary(dict):
@@ -90,32 +91,39 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Vocabular
                 yield lang, vocabulary, np.append(part, np.zeros(MAX_WORDS, np.int32)), min(len(part), SLICE_WORDS)
 
 
-def _word_and_pair_hashes(lang: str, hashes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the word and of the pair of words at each place but the last."""
+def _gram_hashes(lang: str, hashes: np.ndarray, numbers: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For phrases of 1 to HASHED_WORDS words: the 32-bit hash of that which starts
+    at each place, and whether there is one before the piece ends."""
     own = hashes[numbers] ^ np.uint64(xxhash.xxh64_intdigest(lang))
-    mixed = own[:-1] * np.uint64(0x9E3779B97F4A7C15) + own[1:]
-    return own[:-1], mixed ^ mixed >> np.uint64(29)
+    mixed, inside = own, numbers > 0
+    grams, whole = [own], [inside]
+    for k in range(1, HASHED_WORDS):
+        mixed = mixed[:-1] * np.uint64(0x9E3779B97F4A7C15) + own[k:]
+        mixed ^= mixed >> np.uint64(29)
+        inside = inside[:-1] & (numbers[k:] > 0)
+        grams.append(mixed)
+        whole.append(inside)
+    return [(g >> np.uint64(32)).astype(np.uint32) for g in grams], whole
 
 
 def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lang, vocabulary, numbers, n in _slices(batches):
-        own, pairs = _word_and_pair_hashes(lang, vocabulary.hashes(), numbers[:n + 1])
-        word, pair = numbers[:n] > 0, (numbers[:n] > 0) & (numbers[1:n + 1] > 0)
-        found, counts = np.unique(np.concatenate([own[word], pairs[pair]]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["hash", "n"])
+        for grams, whole in zip(*_gram_hashes(lang, vocabulary.hashes(), numbers)):
+            found, counts = np.unique(grams[:n][whole[:n]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int32)), pa.array(counts)], ["hash", "n"])
 
 
 def _windows(lang: str, vocabulary: _Vocabulary, numbers: np.ndarray, n: int,
              bits: np.ndarray) -> Iterator[tuple[str | None, int]]:
     """(phrase, count) of the windows of one slice; null counts all words."""
-    own, pairs = _word_and_pair_hashes(lang, vocabulary.hashes(), numbers)
-    word = numbers[:-1] > 0
-    yield None, int(word[:n].sum())
-    on = word & (numbers[1:] > 0) & passes(bits, pairs)
-    length = (word & passes(bits, own))[:n].astype(np.int8)
-    going = length > 0
-    for k in range(MAX_WORDS - 1):
-        going &= on[k:k + n]
+    grams, whole = _gram_hashes(lang, vocabulary.hashes(), numbers)
+    yield None, int(whole[0][:n].sum())
+    often = [w & passes(bits, g) for g, w in zip(grams, whole)]
+    length, going = np.zeros(n, np.int8), np.ones(n, bool)
+    for k in range(MAX_WORDS):
+        # The phrases that end with the window's next word.
+        for size, places in enumerate(often[:k + 1]):
+            going &= places[k - size:k - size + n]
         length += going
     for k in range(1, MAX_WORDS + 1):
         at = np.flatnonzero(length == k)
@@ -131,7 +139,7 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, text: str = "text
     with all words of each.  Occurrences may overlap, but not span pieces."""
     spark = docs.sparkSession
     read = docs.select(F.coalesce(lang, F.lit(NO_LANGUAGE)), F.coalesce(text, F.lit("")).cast("binary"))
-    hashes = read.mapInArrow(_count_hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    hashes = read.mapInArrow(_count_hashes, "hash int, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     bits = spark.sparkContext.broadcast(collect_filter(hashes.where(F.col("n") >= min_count), "hash"))
 
     def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

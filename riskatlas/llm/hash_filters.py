@@ -1,4 +1,4 @@
-"""Fixed-size filters of 64-bit hashes, to leave rows out before a shuffle.
+"""Fixed-size filters of hashes, to leave rows out before a shuffle.
 
 A filter never misses a hash it was built from.  It may pass others, the more
 of them the fuller it is, so what it lets through still has to be checked.
@@ -16,7 +16,7 @@ BITMAP_BYTES = 4096
 
 
 def collect_filter(hashes: DataFrame, column: str) -> np.ndarray:
-    """Filter of the long column ``column``, as the bytes of one bitmap."""
+    """Filter of the whole-number column ``column``, as the bytes of one bitmap."""
     place = F.pmod(F.col(column), F.lit(1 << FILTER_BITS)) + 1
     rows = hashes.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit")) \
         .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
@@ -27,6 +27,6 @@ def collect_filter(hashes: DataFrame, column: str) -> np.ndarray:
 
 
 def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether each unsigned 64-bit hash passes the filter."""
-    at = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+    """Whether each unsigned hash passes the filter."""
+    at = (hashes & hashes.dtype.type((1 << FILTER_BITS) - 1)).astype(np.int64)
     return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
