@@ -40,7 +40,7 @@ PIECE_END = b"\xff"
 TO_PIECES = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", PIECE_END * 10)
 BLOCK_BYTES = 1 << 20
 SLICE_WORDS = 1 << 19
-MAX_REMEMBERED_WORDS = 250_000
+MAX_REMEMBERED_WORDS = 200_000
 
 
 class _Vocabulary(dict):
@@ -77,18 +77,27 @@ class _Vocabulary(dict):
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Vocabulary, np.ndarray, int]]:
     """(language, vocabulary, word numbers, n): windows start at the first n
     numbers, and those after them only complete windows."""
-    vocabulary = _Vocabulary()
-    for batch in batches:
-        if len(vocabulary) > MAX_REMEMBERED_WORDS:
-            vocabulary = _Vocabulary()
-        texts: dict[str, list[np.ndarray]] = {}
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            texts.setdefault(lang, []).extend(vocabulary.read(text))
+    vocabulary, texts, held = _Vocabulary(), {}, 0
+
+    def cut() -> Iterator[tuple[str, _Vocabulary, np.ndarray, int]]:
         for lang, parts in texts.items():
             numbers = np.concatenate(parts)
             for at in range(0, len(numbers), SLICE_WORDS):
                 part = numbers[at:at + SLICE_WORDS + MAX_WORDS]
                 yield lang, vocabulary, np.append(part, np.zeros(MAX_WORDS, np.int32)), min(len(part), SLICE_WORDS)
+        texts.clear()
+
+    for batch in batches:
+        for lang, text in zip(*batch.columns):
+            parts = vocabulary.read(text.as_py())
+            texts.setdefault(lang.as_py(), []).extend(parts)
+            held += sum(map(len, parts))
+            if held >= SLICE_WORDS:
+                yield from cut()
+                held = 0
+                if len(vocabulary) > MAX_REMEMBERED_WORDS:
+                    vocabulary = _Vocabulary()
+    yield from cut()
 
 
 def _gram_hashes(lang: str, hashes: np.ndarray, numbers: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:

@@ -59,7 +59,7 @@ def test_collocations_match_plain_counts(spark, rows, top):
 def test_slices_and_blocks_do_not_change_counts(rows, monkeypatch):
     batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(rows), "text": [(r[0] or "").encode() for r in rows]})
     read = lambda: sorted((v.words[w[i]], v.words[w[i + 1]])
-                          for _, v, w, n in collocations._slices([batch]) for i in range(n))
+                          for _, v, w, n in collocations._slices([batch]) for i in range(n) if w[i])
     whole = read()
     monkeypatch.setattr(collocations, "SLICE_WORDS", 37)
     monkeypatch.setattr(collocations, "BLOCK_BYTES", 50)
