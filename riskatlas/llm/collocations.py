@@ -18,6 +18,7 @@ never stops a frequent one, so counts stay exact.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,6 +42,7 @@ TO_PIECES = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", PIECE_END * 10)
 BLOCK_BYTES = 1 << 20
 SLICE_WORDS = 1 << 19
 MAX_REMEMBERED_WORDS = 200_000
+MAX_COUNTED_PHRASES = 300_000
 
 
 class _Vocabulary(dict):
@@ -152,12 +154,22 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, text: str = "text
     bits = spark.sparkContext.broadcast(collect_filter(hashes.where(F.col("n") >= min_count), "hash"))
 
     def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own_lang, *part in _slices(batches):
-            phrases, counts = zip(*_windows(own_lang, *part, bits.value))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([own_lang] * len(counts)), pa.array(phrases, pa.string()), pa.array(counts)],
+        counts: Counter[tuple] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            langs, phrases = zip(*counts) if counts else ((), ())
+            return pa.RecordBatch.from_arrays(
+                [pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array(counts.values(), pa.int64())],
                 ["lang", "phrase", "n"])
 
+        for own_lang, *part in _slices(batches):
+            for phrase, n in _windows(own_lang, *part, bits.value):
+                counts[own_lang, phrase] += n
+            if len(counts) > MAX_COUNTED_PHRASES:
+                yield counted()
+                counts.clear()
+        yield counted()
+
     windows = cut_lineage(read.mapInArrow(count_windows, "lang string, phrase string, n long")
                           .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
     starts = windows.where("phrase is not null").select("lang", "n", "phrase", F.explode(

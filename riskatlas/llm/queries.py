@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskatlas.llm import (
-    collocations, main_text, mixing, near_duplicates, packing, private_data, quality, sharding, toxicity,
-    web_archive,
+    collocations, main_text, mixing, near_duplicates, packing, private_data, quality, repeats, sharding,
+    toxicity, web_archive,
 )
 from riskatlas.session import cut_lineage, read_table, scratch_path
 
@@ -131,3 +131,11 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return collocations.phrase_collocations(read_table(spark, sf_dir, "documents"))
+
+
+def unrepeated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document is repeated elsewhere, and a digest of the rest."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"))
