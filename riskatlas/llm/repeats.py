@@ -6,8 +6,9 @@ least hash.  Equal windows pick equal anchors, so only texts around equal
 anchors can share a window.  Windows in a row mostly pick the same anchor; they
 and their bytes form one context, a few hundred bytes long.
 
-Contexts of one anchor meet in one task, copies of a context merged before.
-There, suffixes are sorted twice.  Sorted backwards from the anchor, they show
+Contexts are first compared by digest: a whole context that occurs again is
+repeated.  Only where an anchor has different contexts do their bytes meet in one
+task, copies merged before.  There, suffixes are sorted twice.  Sorted backwards from the anchor, they show
 where texts begin to agree; sorted forwards from these places, neighbours show
 how far they go on to agree.  What reaches MIN_BYTES is a repeated passage.
 
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from riskatlas.llm.hash_filters import collect_filter, passes
 from riskatlas.llm.places import free_name, with_place
 from riskatlas.llm.suffixes import PartHashes, sort_suffixes
+from riskatlas.session import cut_lineage
 
 MIN_BYTES = 200
 ANCHOR_BYTES = 50
@@ -131,12 +133,12 @@ def _compare_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     held: list[tuple] = []
 
     def solved(rows: list[tuple]) -> pa.RecordBatch:
-        runs = [(a, d, 0, len(t)) for a, d, _, t, n in rows if n > 1]
-        anchors, number, counts = np.unique([r[0] for r in rows], return_inverse=True, return_counts=True)
+        runs = []
+        _, number, counts = np.unique([r[0] for r in rows], return_inverse=True, return_counts=True)
         mixed = [(g, r) for g, r in zip(number.tolist(), rows) if counts[g] > 1]
         if mixed:
             groups, kept = zip(*mixed)
-            runs += [(*kept[i][:2], s, e) for i, s, e in _repeated_runs(groups, [r[2] for r in kept], [r[3] for r in kept])]
+            runs = [(*kept[i][:2], s, e) for i, s, e in _repeated_runs(groups, [r[2] for r in kept], [r[3] for r in kept])]
         columns = list(zip(*runs)) or [()] * 4
         kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64())
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "digest", "run_start", "run_end"])
@@ -154,7 +156,7 @@ def _compare_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each window of each context by its 128-bit hash."""
     for batch in batches:
-        for anchor, digest, text, n in zip(*(c.to_pylist() for c in batch.columns)):
+        for anchor, digest, text in zip(*(c.to_pylist() for c in batch.columns)):
             starts = range(len(text) - MIN_BYTES + 1)
             yield pa.RecordBatch.from_pydict({
                 "anchor": [anchor] * len(starts), "digest": [digest] * len(starts), "run_start": list(starts),
@@ -166,48 +168,51 @@ def repeated_runs(texts: DataFrame, max_contexts: int = MAX_CONTEXTS) -> DataFra
     start elsewhere, end exclusive.  Passages of one text may overlap."""
     spark, place_type = texts.sparkSession, texts.schema["place"].dataType.simpleString()
 
-    def count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _all_contexts(batches):
-            found, counts = np.unique(np.array([r[2] for r in rows], np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["anchor", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([r[2] for r in rows], pa.int64()), pa.array(
+                np.array([xxhash.xxh3_64_intdigest(r[4]) for r in rows], np.uint64).view(np.int64))], ["anchor", "digest"])
 
-    anchors = texts.mapInArrow(count_anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    bits = spark.sparkContext.broadcast(collect_filter(anchors.where("n > 1"), "anchor"))
+    anchors = cut_lineage(texts.mapInArrow(anchor_rows, "anchor long, digest long").groupBy("anchor").agg(
+        F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("mixed")).where("n > 1"))
+    again = spark.sparkContext.broadcast(collect_filter(anchors, "anchor"))
+    mixed = spark.sparkContext.broadcast(collect_filter(anchors.where("mixed"), "anchor"))
 
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    def passing(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[tuple[list[tuple], dict]]:
         for rows in _all_contexts(batches):
-            keep = passes(bits.value, np.array([r[2] for r in rows], np.int64).view(np.uint64))
-            yield [(*r, xxhash.xxh3_128_digest(r[4])) for r, k in zip(rows, keep) if k]
+            keep = passes(bits, np.array([r[2] for r in rows], np.int64).view(np.uint64))
+            if rows := [r for r, k in zip(rows, keep) if k]:
+                yield rows, {"anchor": pa.array([r[2] for r in rows], pa.int64()),
+                             "digest": pa.array([xxhash.xxh3_128_digest(r[4]) for r in rows], pa.binary())}
+
+    def with_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, keys in passing(batches, again.value):
+            yield pa.RecordBatch.from_pydict(keys | {
+                "place": pa.array([r[0].as_py() for r in rows], rows[0][0].type),
+                "start": pa.array([r[1] for r in rows], pa.int64()), "size": pa.array([len(r[4]) for r in rows], pa.int64())})
 
     def with_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in shared(batches):
-            yield pa.RecordBatch.from_pydict({
-                "anchor": pa.array([r[2] for r in rows], pa.int64()), "digest": pa.array([r[5] for r in rows], pa.binary()),
+        for rows, keys in passing(batches, mixed.value):
+            yield pa.RecordBatch.from_pydict(keys | {
                 "at": pa.array([r[3] for r in rows], pa.int32()), "context": pa.array([r[4] for r in rows], pa.binary())})
 
-    def with_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in shared(batches):
-            if rows:
-                yield pa.RecordBatch.from_pydict({
-                    "anchor": pa.array([r[2] for r in rows], pa.int64()), "digest": pa.array([r[5] for r in rows], pa.binary()),
-                    "place": pa.array([r[0].as_py() for r in rows], rows[0][0].type), "start": pa.array([r[1] for r in rows], pa.int64())})
-
-    distinct = texts.mapInArrow(with_bytes, "anchor long, digest binary, at int, context binary").groupBy(
-        "anchor", "digest").agg(F.first("at").alias("at"), F.first("context").alias("context"), F.count("*").alias("n"))
-    # Contexts without others at their anchor only passed the filter by chance.
-    counts = texts.mapInArrow(with_places, f"anchor long, digest binary, place {place_type}, start long")
-    crowded = counts.select("anchor", "digest").distinct().groupBy("anchor").count().where(
-        F.col("count") > max_contexts).select("anchor")
-    rows = distinct.select("anchor", "digest", "at", "context", "n")
-    sorted_runs = rows.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _compare_contexts, "anchor long, digest binary, run_start long, run_end long")
-    windows = rows.join(crowded, "anchor", "left_semi").select("anchor", "digest", "context", "n")
-    single = windows.mapInArrow(_windows, "anchor long, digest binary, run_start long, window binary")
-    again = single.groupBy("window").count().where("count > 1").select("window")
-    counted_runs = single.join(again, "window").select("anchor", "digest", "run_start", F.col("run_start") + MIN_BYTES).union(
-        windows.where("n > 1").select("anchor", "digest", F.lit(0), F.octet_length("context")))
-    runs = sorted_runs.union(counted_runs)
-    return counts.join(runs, ["anchor", "digest"]).select(
+    owned = cut_lineage(texts.mapInArrow(
+        with_places, f"anchor long, digest binary, place {place_type}, start long, size long"))
+    different = owned.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    runs = different.where("n > 1").select("anchor", "digest", F.lit(0).cast("long").alias("run_start"), F.col("size").alias("run_end"))
+    crowded = cut_lineage(different.groupBy("anchor").count().where(F.col("count") > max_contexts).select("anchor"))
+
+    rows = texts.mapInArrow(with_bytes, "anchor long, digest binary, at int, context binary").groupBy(
+        "anchor", "digest").agg(F.first("at").alias("at"), F.first("context").alias("context"))
+    runs = runs.union(rows.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _compare_contexts, "anchor long, digest binary, run_start long, run_end long"))
+    if not crowded.isEmpty():
+        windows = cut_lineage(rows.join(crowded, "anchor", "left_semi").select("anchor", "digest", "context").mapInArrow(
+            _windows, "anchor long, digest binary, run_start long, window binary"))
+        found = windows.groupBy("window").count().where("count > 1").select("window")
+        runs = runs.union(windows.join(found, "window").select(
+            "anchor", "digest", "run_start", F.col("run_start") + MIN_BYTES))
+    return owned.join(runs, ["anchor", "digest"]).select(
         "place", (F.col("start") + F.col("run_start")).alias("start"), (F.col("start") + F.col("run_end")).alias("end"))
 
 
