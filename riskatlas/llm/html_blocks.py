@@ -11,12 +11,14 @@ import html
 import re
 from typing import NamedTuple
 
+# A quote opens a value only right after the equals sign.
+ATTRIBUTES = r"""(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+"""
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<svg(?=[\s/>])(?:[^\"'>]|\"[^\"]*\"|'[^']*')*+>(?<=/>)"
+    rf"|<svg(?=[\s/>]){ATTRIBUTES}>(?<=/>)"
     r"|<(script|style|title|noscript|template|textarea|iframe|svg)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+>|[^>]*(?:>|\Z))", re.S | re.I)
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({ATTRIBUTES}>|[^>]*(?:>|\Z))", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 NAME_WORD = re.compile(r"[a-z]+")
 
@@ -52,7 +54,9 @@ def text_blocks(page: str | None) -> list[Block]:
     are decoded; white space becomes single spaces, none at the ends."""
     page = page or ""
     blocks: list[Block] = []
-    open_: list[tuple[str, tuple[str, ...]]] = []
+    # Open elements: tag, names above and of it, and where the nearest block element is.
+    open_: list[tuple[str, tuple[str, ...], int]] = []
+    depths: dict[str, list[int]] = {}
     pieces: list[str] = []
     link_chars = links = 0
 
@@ -60,14 +64,19 @@ def text_blocks(page: str | None) -> list[Block]:
         nonlocal link_chars
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            path = next((p for tag, p in reversed(open_) if tag not in INLINE), ())
-            blocks.append(Block(text, path, min(link_chars, len(text))))
+            blocks.append(Block(text, open_[-1][1] if open_ else (), min(link_chars, len(text))))
         pieces.clear()
         link_chars = 0
 
+    def open_element(tag: str, path: tuple[str, ...], block: int) -> None:
+        depths.setdefault(tag, []).append(len(open_))
+        open_.append((tag, path, block))
+
     def close_to(depth: int) -> None:
         nonlocal links
-        links -= sum(tag == "a" for tag, _ in open_[depth:])
+        for tag, *_ in open_[depth:]:
+            depths[tag].pop()
+            links -= tag == "a"
         del open_[depth:]
 
     at = 0
@@ -81,32 +90,27 @@ def text_blocks(page: str | None) -> list[Block]:
         if not tag:
             continue
         if match[2]:
-            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
             if tag not in INLINE:
                 end_block()
-            if depth is not None:
-                close_to(depth)
+            if depths.get(tag):
+                close_to(depths[tag][-1])
             continue
         if tag in INLINE:
             if tag == "a":
                 links += 1
             if tag not in VOID:
-                open_.append((tag, open_[-1][1] if open_ else ()))
+                open_element(tag, *(open_[-1][1:] if open_ else ((), -1)))
             continue
         end_block()
         if tag in VOID:
             continue
         ends = ENDS.get(tag, {"p"} if tag in CLOSE_P else ())
-        for i in range(len(open_) - 1, -1, -1):
-            name = open_[i][0]
-            if name in ends:
-                close_to(i)
-                break
-            if name not in INLINE:
-                break
+        block = open_[-1][2] if open_ else -1
+        if block >= 0 and open_[block][0] in ends:
+            close_to(block)
         above = open_[-1][1] if open_ else ()
         new = [n for n in _path_names(tag, match[4]) if n not in above]
-        open_.append((tag, above + tuple(new)))
+        open_element(tag, above + tuple(new), len(open_))
     pieces.append(page[at:])
     end_block()
     return blocks

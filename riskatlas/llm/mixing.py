@@ -20,6 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskatlas.llm.places import free_name
 from riskatlas.session import cut_lineage
 
 BLOCKS_PER_SOURCE = 1024
@@ -104,10 +105,11 @@ def plan_mixture(docs: DataFrame, targets: DataFrame, n_shards: int, size: str =
     taken = F.when(F.col("draws") > 0, F.transform(F.sequence(F.lit(0).cast("long"), F.col("draws") - 1), shard))
     placed = drawn.join(bounds, F.col("_source").eqNullSafe(F.col("_named"))).select(
         "_source", "_block", F.coalesce(taken, F.array().cast("array<int>")).alias("_shards"))
-    return docs.drop("shards").withColumn("_at", block).join(
-        placed, F.col(source).eqNullSafe(F.col("_source")) & (F.col("_at") == F.col("_block")),
-        "left").withColumn("shards", F.coalesce("_shards", F.array().cast("array<int>"))) \
-        .drop("_source", "_at", "_block", "_shards")
+    own, at, found = (free_name(docs, name) for name in ("source_of_block", "block", "taken_by"))
+    placed = placed.select(F.col("_source").alias(own), F.col("_block").alias(at), F.col("_shards").alias(found))
+    return docs.drop("shards").join(
+        placed, F.col(source).eqNullSafe(F.col(own)) & (block == F.col(at)), "left").withColumn(
+        "shards", F.coalesce(found, F.array().cast("array<int>"))).drop(own, at, found)
 
 
 def draw_mixture(planned: DataFrame, key: str = "doc_id", seed: int = 17) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskatlas.llm.batches import in_small_batches
+from riskatlas.llm.places import free_name
 
 MAX_LENGTH = 2048
 END_ID = 1
@@ -133,7 +134,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, text: str = "text",
         return pd.Series(found, dtype=object)
 
     new = ("ids", "start", "length", "doc_tokens", "bucket", "sequence_id")
-    kept = [F.col(c) for c in docs.columns if c != text and c not in new]
-    cut = in_small_batches(docs).select(*kept, F.explode(pieces(F.col(text))).alias("_piece"))
-    return cut.select(*kept, "_piece.*", F.log2("_piece.length").cast("int").alias("bucket"),
+    kept, piece = [F.col(f"`{c}`") for c in docs.columns if c != text and c not in new], free_name(docs, "piece")
+    cut = in_small_batches(docs).select(*kept, F.explode(pieces(F.col(text))).alias(piece))
+    return cut.select(*kept, f"{piece}.*", F.log2(f"{piece}.length").cast("int").alias("bucket"),
                       F.monotonically_increasing_id().alias("sequence_id"))

@@ -10,6 +10,7 @@ ends exclusive.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -123,13 +124,21 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     another kind give way to it."""
     text = text or ""
     found: list[tuple[str, int, int, float]] = []
+    # Spans of one kind come in order and apart, so the last one before an end tells.
+    starts, ends = ({kind: [] for kind in KINDS} for _ in range(2))
+
+    def touched(start: int, end: int) -> bool:
+        last = ((k, bisect_left(starts[k], end) - 1) for k in KINDS)
+        return any(i >= 0 and ends[k][i] > start for k, i in last)
+
     for kind, start, end in _candidates(text):
         near = text[max(0, start - CONTEXT_CHARS):end + CONTEXT_CHARS].lower()
         hit = any(re.search(rf"\b{word}", near) for word in CONTEXT_WORDS[kind])
         score = min(1.0, BASE_SCORES[kind] + CONTEXT_GAIN * hit)
-        if score >= MIN_SCORE and not (kind in ("iban", "ssn") and any(
-                s < end and start < e for _, s, e, _ in found)):
+        if score >= MIN_SCORE and not (kind in ("iban", "ssn") and touched(start, end)):
             found.append((kind, start, end, round(score, 2)))
+            starts[kind].append(start)
+            ends[kind].append(end)
     return found
 
 

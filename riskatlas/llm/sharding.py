@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskatlas.llm.places import free_name, with_place
 from riskatlas.session import cut_lineage
 
 
@@ -22,15 +23,15 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, key: str = "doc_id",
 
     Shards follow the order of ``key``, nulls first.  A row's size is its text's
     UTF-8 bytes plus one, so empty and null texts count as well.  A cut lies
-    within half a row of its target.  ``docs`` must be a stored table: it is
-    read twice, and rows, repeated ones too, are told apart by their place in it.
+    within half a row of its target.  Rows, repeated ones too, are told apart by
+    where they are stored.
     """
-    numbered = docs.withColumns({
-        "_place": F.monotonically_increasing_id(),
-        "size": F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1})
+    place = free_name(docs, "place")
+    numbered = with_place(docs, place).withColumn(
+        "size", F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1)
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("_key").asc_nulls_first(), F.col("_place").asc()]
-    sizes = numbered.select(F.col(key).alias("_key"), "_place", "size") \
+    sizes = numbered.select(F.col(key).alias("_key"), F.col(place).alias("_place"), "size") \
         .repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
     sizes = cut_lineage(sizes)
 
@@ -50,5 +51,5 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, key: str = "doc_id",
     placed = cut_lineage(placed)
     starts = placed.groupBy("shard").agg(F.min("rank").alias("start"))
     slots = placed.join(F.broadcast(starts), "shard").select(
-        "_place", "shard", (F.col("rank") - F.col("start")).alias("slot"))
-    return numbered.drop("shard", "slot").join(slots, "_place").drop("_place")
+        F.col("_place").alias(place), "shard", (F.col("rank") - F.col("start")).alias("slot"))
+    return numbered.drop("shard", "slot").join(slots, place).drop(place)

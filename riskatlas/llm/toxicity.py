@@ -26,7 +26,9 @@ from riskatlas.llm.batches import in_small_batches
 # Bounds of the training sample, in documents.
 MAX_TOXIC, MAX_UNLABELLED = 6_000, 12_000
 MIN_TOXIC_DOCS_OF_WORD = 4
-ROUNDS, STEP, SPARSITY = 200, 0.2, 4e-5
+ROUNDS, STEP = 200, 0.2
+# Penalties on weights, compared by cross-validation within the sample.
+SPARSITIES, FOLDS = (4e-5, 4e-4, 1e-3), 3
 
 TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -45,20 +47,45 @@ class WordModel:
     weights: np.ndarray
     bias: float
 
-    def score(self, hashes: np.ndarray) -> float:
-        """Probability (0 to 1) that a text of these words is toxic."""
+    def margin(self, hashes: np.ndarray) -> float:
+        """Log-odds that a text of these words is toxic."""
         total = self.bias
         if len(self.words) and len(hashes):
             at = np.searchsorted(hashes, self.words)
             at[at == len(hashes)] = 0
             total += float(self.weights[hashes[at] == self.words].sum())
-        return float(1 / (1 + np.exp(-np.clip(total, -50, 50))))
+        return total
+
+    def score(self, hashes: np.ndarray) -> float:
+        """Probability (0 to 1) that a text of these words is toxic."""
+        return float(1 / (1 + np.exp(-np.clip(self.margin(hashes), -50, 50))))
+
+
+def _risk(model: WordModel, toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> float:
+    """Non-negative risk of a model on texts it was not fitted to."""
+    odds = [np.array([model.margin(t) for t in texts]) for texts in (toxic, unlabelled)]
+    as_clean = [np.logaddexp(0, m).mean() for m in odds]
+    return prior * np.logaddexp(0, -odds[0]).mean() + max(0.0, as_clean[1] - prior * as_clean[0])
 
 
 def fit_word_model(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> WordModel:
+    """The model with the penalty that does best in cross-validation.
+
+    ``prior`` is the share of toxic texts among all.  Without toxic examples
+    every text scores near zero."""
+    if min(len(toxic), len(unlabelled)) < FOLDS:
+        return _fit(toxic, unlabelled, prior, SPARSITIES[0])
+    split = lambda texts, k: ([t for i, t in enumerate(texts) if i % FOLDS != k], texts[k::FOLDS])
+    risks = np.zeros(len(SPARSITIES))
+    for k in range(FOLDS):
+        (fit_toxic, new_toxic), (fit_others, new_others) = split(toxic, k), split(unlabelled, k)
+        risks += [_risk(_fit(fit_toxic, fit_others, prior, s), new_toxic, new_others, prior) for s in SPARSITIES]
+    return _fit(toxic, unlabelled, prior, SPARSITIES[int(np.argmin(risks))])
+
+
+def _fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, sparsity: float) -> WordModel:
     """Fit weights by proximal gradient steps on the non-negative risk with the
-    logistic loss.  ``prior`` is the share of toxic texts among all.  Without
-    toxic examples every text scores near zero."""
+    logistic loss."""
     nothing = np.array([], np.uint32)
     if not toxic or not unlabelled:
         return WordModel(nothing, np.array([]), -10.0)
@@ -97,7 +124,7 @@ def fit_word_model(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior:
         second = 0.99 * second + 0.01 * slope ** 2
         rate = STEP / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-4)
         params -= rate * first / (1 - 0.9 ** step)
-        params[:-1] = np.sign(params[:-1]) * np.maximum(np.abs(params[:-1]) - rate[:-1] * SPARSITY, 0)
+        params[:-1] = np.sign(params[:-1]) * np.maximum(np.abs(params[:-1]) - rate[:-1] * sparsity, 0)
     used = params[:-1] != 0
     return WordModel(words[used], params[:-1][used], float(params[-1]))
 

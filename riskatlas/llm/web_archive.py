@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskatlas.llm.places import free_name, with_place
+
 MIN_REVISIT_BYTES = 100
 CRLF = "\r\n"
 ARCHIVED_AT = "2024-01-01T00:00:00Z"
@@ -48,10 +50,11 @@ def write_captures(pages: DataFrame, path: str, key: str = "page_id", url: str =
     Of rows with equal payloads of at least MIN_REVISIT_BYTES bytes, that with
     the smallest key (nulls last, then the first in the table) holds the payload
     and the others revisit it.  A null payload is empty, a null or blank URL is
-    left out.  ``pages`` must be a stored table, since it is read twice.
+    left out.
     """
-    rows = pages.select(
-        F.monotonically_increasing_id().alias("place"), F.col(key).cast("string").alias("key"),
+    place = free_name(pages, "place")
+    rows = with_place(pages, place).select(
+        F.concat_ws("-", f"{place}.file", F.format_string("%015d", f"{place}.row")).alias("place"), F.col(key).cast("string").alias("key"),
         F.col(key).alias("order_key"), F.coalesce(html, F.lit("")).alias("payload"),
         F.regexp_replace(url, r"[\x00-\x20]+", "").alias("url")).withColumns({
             "digest": F.sha2("payload", 256), "size": F.octet_length("payload")})

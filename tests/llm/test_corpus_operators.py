@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -346,8 +347,9 @@ def test_mixture_meets_targets(spark, docs, no_docs):
     assert mixing.plan_mixture(no_docs.withColumn("size", F.lit(1)), targets, 8).count() == 0
 
 
-def test_toxicity_learns_from_confirmed_and_unlabelled_texts(spark, no_docs):
-    rng = random.Random(9)
+@pytest.mark.parametrize("seed", [9, 1, 2, 3, 4])
+def test_toxicity_learns_from_confirmed_and_unlabelled_texts(spark, no_docs, seed):
+    rng = random.Random(seed)
     # Harmless stand-ins for toxic words.
     bad = ["zork", "blarg", "fnord", "gruk"]
     rows, labels = [], []
@@ -422,6 +424,59 @@ def test_text_after_icons_is_kept():
         assert [b.path for b in text_blocks(page)][-1][-1] == "p", icon
 
 
+def test_quotes_in_tags_lose_no_text():
+    texts_of = lambda page: [b.text for b in text_blocks(page)]
+    for tag in ("<p data-x=don't>", "<p it's>", "<p a=b'c d=\"e > f\">", "<p '>", "<p title = 'x > y'>", '<p a="b"">'):
+        assert texts_of(f"{tag}First it's here.</p><p>Then \"this\".</p>") == ["First it's here.", 'Then "this".'], tag
+
+
+def test_time_grows_with_the_page():
+    def seconds(n: int) -> float:
+        page = "<b>" * n + "<p>x" * n + "</i>" * n + "<a title='" * n
+        start = time.perf_counter()
+        assert len(text_blocks(page)) == n
+        return time.perf_counter() - start
+    seconds(1000)
+    assert seconds(40_000) < 30 * max(seconds(4_000), 0.01)
+
+
+def test_many_private_spans_take_time_in_proportion():
+    # Made-up numbers.
+    text = "ssn 078-05-1120, a@b.cd; " * 20_000
+    start = time.perf_counter()
+    assert len(private_data.find_spans(text)) == 40_000
+    assert time.perf_counter() - start < 10
+
+
+def test_rows_stay_whole_when_cores_change(spark):
+    rows = [(i % 900, f"text {i} " * (i % 40), "s") for i in range(20_000)]
+    path = scratch_path(spark, "test-table")
+    spark.createDataFrame(rows, "doc_id long, text string, _place string").coalesce(1).write.option(
+        "parquet.block.size", 1 << 16).parquet(path)
+    setting, size = "spark.sql.leafNodeDefaultParallelism", "spark.sql.files.openCostInBytes"
+    try:
+        spark.conf.set(size, 1000)
+        spark.conf.set(setting, 4)
+        sharded = sharding.shard_by_bytes(spark.read.parquet(path), 8)
+        spark.conf.set(setting, 3)
+        found = sharded.collect()
+    finally:
+        spark.conf.unset(setting)
+        spark.conf.unset(size)
+    assert sorted((r.doc_id, r.text, r._place) for r in found) == sorted(rows)
+    assert [r.doc_id for r in sorted(found, key=lambda r: (r["shard"], r.slot))] == sorted(r[0] for r in rows)
+
+
+def test_columns_with_odd_names_stay(spark):
+    rows = [(i, "some text", "s", 1, 2, 3) for i in range(5)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, _source int, `a.b` int, piece int")
+    targets = spark.createDataFrame([("s", 10.0)], "source string, target double")
+    planned = mixing.plan_mixture(table.withColumn("size", mixing.count_words()), targets, 2)
+    assert {(r["_source"], r["a.b"]) for r in planned.collect()} == {(1, 2)}
+    packed = packing.pack_documents(table, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert {(r["_source"], r["a.b"], r["piece"]) for r in packed.collect()} == {(1, 2, 3)}
+
+
 def test_block_labeller_on_unseen_layouts(spark):
     params = main_text.train_block_labeller()
     rng = np.random.default_rng(12345)
