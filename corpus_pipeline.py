@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskatlas.llm import mixing, near_duplicates, packing, private_data, queries, toxicity
+from riskatlas.llm import mixing, near_duplicates, packing, places, private_data, queries, toxicity
 from riskatlas.session import read_table, scratch_path
 
 
@@ -29,7 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest
     doc_id, nulls last, and the first in the table among equal ones."""
-    placed = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("place"), _whole(docs))
+    place = places.free_name(docs, "place")
+    placed = places.with_place(docs, place).select("doc_id", "text", F.col(place).alias("place"), _whole(docs))
     # Ranks by (doc_id, place) as one sortable key, so that the kept row is unique.
     key = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "place")
     groups = near_duplicates.near_duplicate_groups(placed.select(key.alias("key"), "text"), "key")
