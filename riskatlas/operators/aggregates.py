@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskatlas import schemas
-from riskatlas.functions.columns import sum_or_zero
+from riskatlas.functions.columns import risk_index, sum_or_zero
+from riskatlas.operators.analysis import events_with_country
+from riskatlas.operators.curate import non_root
 from riskatlas.operators.quantiles import exact_quantiles
 from riskatlas.operators.ranking import competition_rank, top_k
 
@@ -53,6 +55,19 @@ def country_risk_timeline(analysis: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_events")))
 
 
+def risk_index_revisions(clean: DataFrame) -> DataFrame:
+    """Index and events of each country and event day as known on each day that
+    something was published for them.  The running sums see one row per such day."""
+    own = events_with_country(clean).where(non_root() & F.col("sqldate").isNotNull() & F.col("date_added").isNotNull())
+    published = own.groupBy(
+        F.col("action_geo_country_code").alias("country"), F.col("sqldate").alias("event_date"),
+        F.col("date_added").alias("known_on")).agg(
+        F.count("*").alias("new_events"), sum_or_zero(risk_index("num_mentions", "avg_tone")).alias("new_index"))
+    so_far = Window.partitionBy("country", "event_date").orderBy("known_on")
+    return published.select("country", "event_date", "known_on", "new_events", F.sum("new_events").over(so_far).alias("n_events"),
+                            F.sum("new_index").over(so_far).alias("risk_index"))
+
+
 def risk_index_by_quad_class(analysis: DataFrame) -> DataFrame:
     """Index and event count per country and quad class."""
     return (analysis.filter(F.col("quad_class").isNotNull())

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskatlas import schemas
-from riskatlas.operators import aggregates, joins, profile
+from riskatlas.operators import aggregates, clean, daily_profiles, geography, joins, network, profile
 from riskatlas.plans import inputs
-from riskatlas.session import read_table
+from riskatlas.session import cut_lineage, read_table, scratch_path
 
 # Numeric columns of the clean event table, as profiled.
 EVENT_NUMERIC_COLUMNS = [
@@ -126,3 +128,39 @@ def label_codes(spark: SparkSession, root: str) -> DataFrame:
     return joins.label_codes(inputs.analysis_events(spark, root),
                              read_table(spark, root, "country_codes"),
                              read_table(spark, root, "event_codes"))
+
+
+def locate_unlinked_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest fitting event of each reported quantity that names no event."""
+    raw = inputs.count_records(spark, root).select(*schemas.COUNT_FIELDS).where(
+        F.coalesce(F.col("cameo_event_ids"), F.lit("")).rlike(r"^[,\s]*$")).distinct()
+    typed = clean.clean_count_projection(raw.withColumn("cameo_event_ids", F.lit("")))
+    reports = cut_lineage(typed.withColumnRenamed("date", "report_date").withColumn("report_id", F.monotonically_increasing_id()))
+    return geography.nearest_events(reports, inputs.clean_events(spark, root)).select(
+        "report_date", "count_type", "number", "geo_fullname", "source_urls", "event_id", "distance_km")
+
+
+def actor_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Actors ranked by how much the others act upon them."""
+    return network.actor_influence(inputs.clean_events(spark, root))
+
+
+def escalation_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of actions between two countries that often precede material conflict."""
+    return network.escalation_patterns(inputs.clean_events(spark, root))
+
+
+MONTHS = {"2024-06": (dt.date(2024, 6, 1), dt.date(2024, 6, 30)), "2024-07": (dt.date(2024, 7, 1), dt.date(2024, 7, 31)),
+          "2024-08": (dt.date(2024, 8, 1), dt.date(2024, 8, 31)), "all": None}
+
+
+def period_profiles(spark: SparkSession, root: str, periods: dict[str, tuple[dt.date, dt.date] | None] = MONTHS,
+                    stored: str | None = None) -> DataFrame:
+    """Every event column summarised over ranges of publication days.  ``stored`` is
+    a folder of daily profiles; without one, all days are profiled first."""
+    events = inputs.clean_events(spark, root)
+    if stored is None:
+        stored = scratch_path(spark, "profiles")
+        daily_profiles.store_profiles(events, stored, EVENT_NUMERIC_COLUMNS)
+    columns = [c for c in events.columns if c != "date_added"]
+    return daily_profiles.summarise_periods(spark, stored, columns, periods)

@@ -7,7 +7,7 @@ from riskatlas import schemas
 from riskatlas.plans.profiles import EVENT_NUMERIC_COLUMNS
 from riskatlas.plans.reports_sql import (
     CLEAN_COUNTS_CTE, CLEAN_EVENTS_CTE, WITH_ANALYSIS_COUNTS, WITH_ANALYSIS_EVENTS,
-    _clean_event_select,
+    _clean_event_select, _date_sql,
 )
 
 
@@ -205,3 +205,45 @@ SELECT DISTINCT r.feed, r.path, r.file_date FROM inv r
 WHERE r.zone = 'raw' AND r.file_date IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM inv p WHERE p.zone = 'parquet' AND p.feed = r.feed
                   AND p.file_date = r.file_date)"""
+
+LOCATE_UNLINKED_REPORTS_SQL = f"""WITH {CLEAN_EVENTS_CTE}, raw AS (
+  SELECT DISTINCT {", ".join(schemas.COUNT_FIELDS)} FROM count_records
+  WHERE regexp_full_match(COALESCE(cameo_event_ids, ''), '[,\\s]*')),
+reports AS (
+  SELECT row_number() OVER () AS id, {_date_sql("date")} AS report_date, count_type, TRY_CAST(number AS BIGINT) AS number,
+         geo_fullname, source_urls, TRY_CAST(geo_lat AS DOUBLE) AS lat, TRY_CAST(geo_long AS DOUBLE) AS lon FROM raw),
+near AS (
+  SELECT id, global_event_id AS event_id, abs(report_date - sqldate) AS days,
+         2 * 6371 * asin(sqrt(LEAST(1, pow(sin(radians(lat - action_geo_lat) / 2), 2)
+           + cos(radians(lat)) * cos(radians(action_geo_lat)) * pow(sin(radians(lon - action_geo_long) / 2), 2)))) AS km
+  FROM reports JOIN clean_events ON abs(report_date - sqldate) <= 3 AND global_event_id IS NOT NULL
+   AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+   AND action_geo_lat BETWEEN -90 AND 90 AND action_geo_long BETWEEN -180 AND 180
+   AND CASE count_type WHEN 'PROTEST' THEN event_root_code = '14' WHEN 'ARREST' THEN event_root_code = '17'
+       WHEN 'KIDNAP' THEN event_root_code = '18' WHEN 'KILL' THEN event_root_code IN ('18', '19', '20')
+       WHEN 'WOUND' THEN event_root_code IN ('18', '19', '20') ELSE TRUE END),
+best AS (SELECT * FROM near WHERE km <= 50
+         QUALIFY row_number() OVER (PARTITION BY id ORDER BY round(km, 3), days, event_id) = 1)
+SELECT report_date, count_type, number, geo_fullname, source_urls, event_id, round(km, 3) AS distance_km
+FROM reports LEFT JOIN best USING (id)"""
+
+ESCALATION_PATTERNS_SQL = f"""WITH {CLEAN_EVENTS_CTE}, acts AS (
+  SELECT actor_1_country_code AS a, actor_2_country_code AS b, sqldate AS d, event_root_code AS c,
+         COALESCE(bool_or(quad_class = 4), FALSE) AS conflict
+  FROM clean_events WHERE sqldate IS NOT NULL AND actor_1_country_code IS NOT NULL
+   AND actor_2_country_code IS NOT NULL AND event_root_code IS NOT NULL GROUP BY ALL),
+cases AS (SELECT a, b, d AS day, bool_or(conflict) AS conflict FROM acts GROUP BY ALL),
+totals AS (SELECT COUNT(*) AS n, COUNT(*) FILTER (conflict) AS n_conflicts FROM cases),
+history AS (SELECT a, b, day, cases.conflict, d, c FROM cases JOIN acts USING (a, b)
+            WHERE day - d BETWEEN 1 AND 7),
+held AS (
+  SELECT DISTINCT a, b, day, conflict, c AS pattern FROM history
+  UNION SELECT x.a, x.b, x.day, x.conflict, x.c || '>' || y.c FROM history x JOIN history y
+    ON x.a = y.a AND x.b = y.b AND x.day = y.day AND x.d < y.d
+  UNION SELECT x.a, x.b, x.day, x.conflict, x.c || '>' || y.c || '>' || z.c FROM history x JOIN history y
+    ON x.a = y.a AND x.b = y.b AND x.day = y.day AND x.d < y.d
+    JOIN history z ON x.a = z.a AND x.b = z.b AND x.day = z.day AND y.d < z.d)
+SELECT pattern, COUNT(*) FILTER (conflict) AS conflicts, COUNT(*) AS cases,
+       COUNT(*) FILTER (conflict) / COUNT(*) / (ANY_VALUE(n_conflicts) / ANY_VALUE(n)) AS lift
+FROM held, totals GROUP BY pattern
+HAVING COUNT(*) FILTER (conflict) >= GREATEST(0.01 * ANY_VALUE(n_conflicts), 1)"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskatlas import schemas
-from riskatlas.operators import aggregates, analysis, early_warning, ranking
+from riskatlas.operators import aggregates, analysis, early_warning, geography, ranking
 from riskatlas.plans import inputs
 from riskatlas.session import read_table
 
@@ -158,3 +158,18 @@ def magnitude_by_country(spark: SparkSession, root: str) -> DataFrame:
 def report_totals_by_country(spark: SparkSession, root: str) -> DataFrame:
     """True reported totals per country and count type, each report once."""
     return aggregates.report_totals_by_country(inputs.count_records(spark, root))
+
+
+def risk_by_place_level(spark: SparkSession, root: str) -> DataFrame:
+    """Events and risk index of the world, countries, regions and places."""
+    return geography.risk_by_place_level(inputs.clean_events(spark, root))
+
+
+def risk_hot_spots(spark: SparkSession, root: str) -> DataFrame:
+    """One-degree cells whose surroundings carry more or less risk than the world."""
+    return geography.risk_hot_spots(inputs.clean_events(spark, root))
+
+
+def risk_index_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How each country's index of a day changed as late events were published."""
+    return aggregates.risk_index_revisions(inputs.clean_events(spark, root))

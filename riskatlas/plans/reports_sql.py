@@ -219,3 +219,39 @@ FROM reports
 WHERE upper(geo_country_code) IS NOT NULL AND upper(geo_country_code) <> ''
   AND count_type IS NOT NULL AND count_type <> ''
 GROUP BY 1, 2"""
+
+# Non-root events with a country, all columns, and their part of the index.
+WITH_RISK_EVENTS = f"""WITH {CLEAN_EVENTS_CTE}, risk AS (
+  SELECT *, COALESCE(num_mentions * avg_tone, 0) AS part, action_geo_country_code AS country
+  FROM clean_events WHERE action_geo_country_code IS NOT NULL AND is_root_event = 0)
+"""
+
+RISK_BY_PLACE_LEVEL_SQL = WITH_RISK_EVENTS + """
+SELECT 'world' AS level, NULL AS country, NULL AS region, NULL AS place, COUNT(*) AS n_events, SUM(part) AS risk_index
+FROM risk HAVING COUNT(*) > 0
+UNION ALL SELECT 'country', country, NULL, NULL, COUNT(*), SUM(part) FROM risk GROUP BY country
+UNION ALL SELECT 'region', country, action_geo_adm1_code, NULL, COUNT(*), SUM(part)
+FROM risk GROUP BY country, action_geo_adm1_code
+UNION ALL SELECT 'place', country, action_geo_adm1_code, action_geo_fullname, COUNT(*), SUM(part)
+FROM risk GROUP BY country, action_geo_adm1_code, action_geo_fullname"""
+
+RISK_HOT_SPOTS_SQL = WITH_RISK_EVENTS + """, cells AS (
+  SELECT CAST(LEAST(floor(action_geo_lat), 89) AS INTEGER) AS lat_cell,
+         CAST(CASE WHEN action_geo_long = 180 THEN -180 ELSE floor(action_geo_long) END AS INTEGER) AS lon_cell,
+         COUNT(*) AS n_events, SUM(part) AS risk_index
+  FROM risk WHERE action_geo_lat BETWEEN -90 AND 90 AND action_geo_long BETWEEN -180 AND 180 GROUP BY 1, 2),
+world AS (SELECT COUNT(*) AS n, AVG(risk_index) AS m, STDDEV_POP(risk_index) AS s FROM cells),
+around AS (
+  SELECT a.lat_cell, a.lon_cell, COUNT(*) AS k, SUM(b.risk_index) AS near
+  FROM cells a JOIN cells b ON abs(a.lat_cell - b.lat_cell) <= 1 AND abs(a.lon_cell - b.lon_cell) IN (0, 1, 359)
+  GROUP BY 1, 2)
+SELECT lat_cell, lon_cell, n_events, risk_index, CAST(k AS INTEGER) AS k,
+       (near - k * m) / NULLIF(s * sqrt(GREATEST((n * k - k * k) / NULLIF(n - 1, 0), 0)), 0) AS hot_spot
+FROM cells JOIN around USING (lat_cell, lon_cell), world"""
+
+RISK_INDEX_REVISIONS_SQL = WITH_RISK_EVENTS + """, days AS (
+  SELECT DISTINCT country, sqldate, date_added FROM risk WHERE sqldate IS NOT NULL AND date_added IS NOT NULL)
+SELECT d.country, d.sqldate AS event_date, d.date_added AS known_on,
+       COUNT(*) FILTER (r.date_added = d.date_added) AS new_events, COUNT(*) AS n_events, SUM(part) AS risk_index
+FROM days d JOIN risk r ON r.country = d.country AND r.sqldate = d.sqldate AND r.date_added <= d.date_added
+GROUP BY 1, 2, 3"""
