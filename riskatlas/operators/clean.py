@@ -61,7 +61,7 @@ def clean_events(raw: DataFrame) -> DataFrame:
     return clean_event_projection(raw).distinct()
 
 
-def clean_count_projection(raw: DataFrame, keep_unlinked: bool = False) -> DataFrame:
+def clean_count_projection(raw: DataFrame, keep_unlinked: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Row-by-row part of counts cleaning: typed, one row per linked id.
 
     The comma-separated ``cameo_event_ids`` list (which holds event ids) is
@@ -69,9 +69,10 @@ def clean_count_projection(raw: DataFrame, keep_unlinked: bool = False) -> DataF
     ``'7,'`` gives ``'7'`` and ``''``.  A null list drops the row unless
     ``keep_unlinked`` is set.  Repeated ids in one list give identical rows,
     which the following distinct removes anyway, so they are removed before
-    the explode to keep wide rows from fanning out.
+    the explode to keep wide rows from fanning out.  Columns listed in ``keep``
+    come first, unchanged.
     """
-    typed = []
+    typed = [F.col(k) for k in keep or []]
     for n in schemas.COUNT_FIELDS:
         if n == "date":
             typed.append(parse_yyyymmdd(F.col(n)).alias(n))

@@ -29,7 +29,7 @@ def test_nearest_events_cross_cells_the_date_line_and_poles(spark):
 
     def point():
         lat, lon = rng.choice(centres)
-        lat = max(-90, min(90, lat + rng.uniform(-.6, .6)))
+        lat = max(-90.0, min(90.0, lat + rng.uniform(-.6, .6)))
         lon += rng.uniform(-.6, .6) * (1 if abs(lat) < 80 else 90)
         return round(lat, 3), round((lon + 180) % 360 - 180, 3)
 
