@@ -45,6 +45,8 @@ def built_rows(n, seed, clustered=True):
 @pytest.mark.parametrize("max_error", [0.0, 0.2])
 def test_knn_against_brute_force(spark, monkeypatch, seed, clustered, max_error):
     monkeypatch.setattr(knn, "ROWS_PER_CELL", 4)
+    monkeypatch.setattr(knn, "ROWS_PER_GROUP", 40)
+    monkeypatch.setattr(knn, "ROWS_PER_SLICE", 15)
     rows = built_rows(400, seed, clustered)
     train, test = rows[::2] + rows[400:], rows[1:400:2]
     schema = "event_id long, " + ", ".join(f"{f} double" for f in FEATURES) + f", {LABEL} double"
@@ -143,6 +145,8 @@ def test_knn_is_exact_in_a_crowded_place_and_for_far_outliers(spark, monkeypatch
     # A third of the train rows share three features and differ only in the
     # others; some test rows lie far from all train rows.
     monkeypatch.setattr(knn, "ROWS_PER_CELL", 4)
+    monkeypatch.setattr(knn, "ROWS_PER_GROUP", 40)
+    monkeypatch.setattr(knn, "ROWS_PER_SLICE", 15)
     rnd = random.Random(11)
     rows = built_rows(300, 7, clustered=False)
     crowd = []
@@ -182,6 +186,31 @@ def test_cells_split_the_train_rows_evenly_and_hold_every_neighbour():
         assert len(found[at == i]) < len(numbers) / 2
 
 
+def test_rows_compared_stay_level_as_the_table_grows(monkeypatch):
+    compared = []
+    real = knn.GroupIndex._pairs
+
+    def counted(self, *args):
+        out = real(self, *args)
+        compared[-1] += len(out[0])
+        return out
+
+    monkeypatch.setattr(knn.GroupIndex, "_pairs", counted)
+    rng = np.random.default_rng(5)
+    asked = rng.random((500, 3))
+    for n in (10_000, 100_000):
+        places, label = rng.random((n, 3)), np.arange(n)
+        index = knn.GroupIndex(places, [label], 9)
+        compared.append(0)
+        row, point, distance = index.nearest(asked, np.full(500, np.inf))
+        for i in range(0, 500, 50):
+            want = np.sort(((places - asked[i]) ** 2).sum(axis=1))[:9]
+            assert distance[row == i] == pytest.approx(want)
+            assert ((index.places[point[row == i]] - asked[i]) ** 2).sum(axis=1) == pytest.approx(want)
+    # Ten times the rows; a few more cells lie away from the edges, where rows have more neighbours.
+    assert compared[1] < 1.5 * compared[0] < 500 * 1000
+
+
 def test_knn_without_train_rows(spark):
     schema = "event_id long, " + ", ".join(f"{f} double" for f in FEATURES) + f", {LABEL} double"
     test = spark.createDataFrame([[10] + [0.0] * 9 + [0.0]], schema)
