@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from riskatlas import schemas
 from riskatlas.functions.columns import parse_yyyymmdd
 from riskatlas.operators.aggregates import country_names
+from riskatlas.operators.quantiles import exact_quantiles
+
 
 def linked_event_id(c: Column | str) -> Column:
     """A counts row's linked event id as a bigint; text that is not a whole
@@ -90,10 +92,13 @@ def protest_sizes(events: DataFrame, counts: DataFrame, root_code: str = "14",
     Reports are summed up per event id before the join, so an event named by
     many reports stays one row.  Conflicting reports all count.
     """
-    sizes = (counts.filter((F.col("count_type") == count_type) & F.col("number").isNotNull())
-             .groupBy(linked_event_id("cameo_event_ids").alias("event_id"))
-             .agg(F.count(F.lit(1)).alias("n_reports"), F.min("number").cast("bigint").alias("lowest"),
-                  F.median("number").alias("median_size"), F.max("number").cast("bigint").alias("highest")))
+    reports = (counts.filter((F.col("count_type") == count_type) & F.col("number").isNotNull())
+               .select(linked_event_id("cameo_event_ids").alias("event_id"), "number")
+               .filter(F.col("event_id").isNotNull()))
+    sizes = reports.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("n_reports"), F.min("number").cast("bigint").alias("lowest"),
+        F.max("number").cast("bigint").alias("highest")).join(
+            exact_quantiles(reports, ["event_id"], "number", {"median_size": 0.5}), "event_id")
     protests = events.filter(F.col("event_root_code") == root_code).select(
         F.col("global_event_id").alias("event_id"), F.col("sqldate").alias("event_date"),
         F.col("action_geo_country_code").alias("country"), "source_url")

@@ -169,21 +169,32 @@ def reconcile_row_counts(raw: DataFrame, whole: DataFrame) -> DataFrame:
                 F.lit(len(whole.columns)).cast("int").alias("n_columns")))
 
 
+def row_digest(columns: list[str]) -> Column:
+    """A 128-bit digest of the named columns.  Hashing skips nulls, so where they
+    stand is hashed as well."""
+    nulls = F.array(*[F.col(c).isNull() for c in columns])
+    return F.struct(*[F.xxhash64(F.lit(seed), nulls, *columns).alias(f"part_{seed}") for seed in (0, 1)])
+
+
 def daily_load_audit(raw: DataFrame) -> DataFrame:
     """Per raw file: lines, distinct lines, clean rows, bad dates, no country.
 
     One read: lines are counted per distinct line, those per distinct clean row,
-    and these per file, each step adding up the counts of the one before.
+    and these per file, each step adding up the counts of the one before.  Lines and
+    rows are told apart by 128-bit digests, so their 60 columns are never shuffled.
     """
     country = F.col("action_geo_country_code")
-    lines = raw.groupBy("source_file", *schemas.EVENT_FIELDS).agg(F.count(F.lit(1)).alias("_lines"))
-    lines = lines.withColumns({
-        "_bad_date": F.when(parse_yyyymmdd(F.col("sqldate")).isNull(), F.col("_lines")).otherwise(0),
-        "_no_country": F.when(country.isNull() | (country == ""), F.col("_lines")).otherwise(0)})
-    counts = ["_lines", "_bad_date", "_no_country"]
-    clean = clean_event_projection(lines, keep=["source_file", *counts])
-    rows = clean.groupBy(*[c for c in clean.columns if c not in counts]).agg(
-        F.count(F.lit(1)).alias("_distinct"), *[F.sum(c).alias(c) for c in counts])
+    marked = raw.withColumns({
+        "_line": row_digest(schemas.EVENT_FIELDS),
+        "_bad_date": parse_yyyymmdd(F.col("sqldate")).isNull().cast("int"),
+        "_no_country": (country.isNull() | (country == "")).cast("int")})
+    keep = ["source_file", "_line", "_bad_date", "_no_country"]
+    clean = clean_event_projection(marked, keep=keep)
+    clean = clean.select(*keep, row_digest([c for c in clean.columns if c not in keep]).alias("_row"))
+    lines = clean.groupBy(*keep, "_row").agg(F.count(F.lit(1)).alias("_lines"))
+    rows = lines.groupBy("source_file", "_row").agg(
+        F.count(F.lit(1)).alias("_distinct"), F.sum("_lines").alias("_lines"),
+        *[F.sum(F.col(c) * F.col("_lines")).alias(c) for c in ("_bad_date", "_no_country")])
     return rows.groupBy("source_file").agg(
         F.sum("_lines").alias("raw_rows"), F.sum("_distinct").alias("distinct_raw_rows"),
         F.count(F.lit(1)).alias("clean_rows"), F.sum("_bad_date").alias("bad_sqldate"),

@@ -56,25 +56,31 @@ def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         return None
 
 
+def same_partitions(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The rows of a lake in the partitions that ``new`` touches.  Their few distinct
+    values become a filter on the partition column, so no other is read."""
+    days = [r[0] for r in new.select(key).distinct().collect()]
+    touched = F.col(key).isin([d for d in days if d is not None])
+    if None in days:
+        touched = F.coalesce(touched, F.lit(False)) | F.col(key).isNull()
+    return stored.where(touched)
+
+
 def missing_rows(new: DataFrame, path: str, key: str) -> DataFrame:
     """The rows of ``new`` that the lake at ``path`` does not hold yet, compared
-    on every column, nulls alike.  Only the partitions that ``new`` touches are
-    read: their few distinct values become a filter on the partition column."""
+    on every column, nulls alike.  Only the partitions that ``new`` touches are read."""
     stored = stored_rows(new.sparkSession, path, new.schema)
     if stored is None:
         return new
-    days = [r[0] for r in new.select(key).distinct().collect()]
-    touched = F.col(key).isin([d for d in days if d is not None])
-    if None in days:
-        touched = F.coalesce(touched, F.lit(False)) | F.col(key).isNull()
-    stored = stored.where(touched)
+    stored = same_partitions(stored, new, key)
     return new.join(stored, [new[c].eqNullSafe(stored[c]) for c in new.columns], "left_anti")
 
 
 def store_days(new: DataFrame, path: str, key: str, days: list[dt.date]) -> None:
     """Store converted rows: the partitions of ``days`` are replaced, and rows of
     any other partition, undated ones included, are added to what is there unless
-    stored already.  So a rerun changes nothing and no earlier row is lost."""
+    stored already.  So a rerun changes nothing.  Replacing a day also removes its rows
+    that came in the file of another day; ``plans.conversion`` keeps those."""
     own = F.coalesce(F.col(key).isin(days), F.lit(False))
     others = cut_lineage(missing_rows(new.where(~own), path, key))
     write_partitioned(new.where(own), path, key)

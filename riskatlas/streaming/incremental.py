@@ -8,12 +8,14 @@ where it left off; ``availableNow`` runs the files present now and stops.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from riskatlas.functions.columns import sum_or_zero
 from riskatlas.operators.analysis import analysis_events
 from riskatlas.operators.clean import clean_counts, clean_events
-from riskatlas.schemas import COUNT_RAW_SCHEMA, EVENT_RAW_SCHEMA
+from riskatlas.schemas import CLEAN_EVENTS_SCHEMA, COUNT_RAW_SCHEMA, EVENT_RAW_SCHEMA
 from riskatlas.session import cut_lineage
 from riskatlas.sources import lake
 
@@ -77,6 +79,7 @@ def incremental_clean_events(spark: SparkSession, raw_folder: str, lake_path: st
 
 
 INDEX_SCHEMA = "country string, risk_index double, batch long"
+STORED_EVENTS_SCHEMA = StructType([*CLEAN_EVENTS_SCHEMA, StructField("batch", LongType())])
 
 
 def read_risk_index(spark: SparkSession, index_path: str) -> DataFrame:
@@ -91,24 +94,28 @@ def streaming_country_risk_index(spark: SparkSession, raw_folder: str, index_pat
                                  null_value: str | None = None) -> StreamingQuery:
     """Keep the country risk index current while raw event files arrive.
 
-    Each batch adds to the lake ``index_path``/events the events not stored yet
-    and keeps their sum per country under ``index_path``/sums; read_risk_index
-    adds these up.  Nothing is held per event between batches.
+    Each batch adds to the lake ``index_path``/events the events not stored yet,
+    marked with the batch's number, and keeps their sum per country under
+    ``index_path``/sums; read_risk_index adds these up.  Nothing is held per event
+    between batches.
 
-    The sums are written first and the events second.  A batch that is run again
-    finds either all of its events missing and writes the same sums, or none and
-    leaves them, so a stop at any point counts every event once.
+    The sums are taken from the events stored under the batch's number, not from
+    those just added.  A batch that stopped while it wrote its events adds the rest
+    when it is run again and sums up all of them, so every event counts once.
     """
     events_path = f"{index_path}/events"
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        new = cut_lineage(lake.missing_rows(clean_events(batch), events_path, "date_added"))
-        if new.isEmpty():
-            return
-        sums = analysis_events(new, root_value).groupBy("country").agg(
-            sum_or_zero("risk_index").alias("risk_index"))
-        sums.write.mode("overwrite").parquet(f"{index_path}/sums/batch={batch_id}")
-        lake.write_partitioned(new, events_path, "date_added", mode="append")
+        events = cut_lineage(clean_events(batch))
+        new = cut_lineage(lake.missing_rows(events, events_path, "date_added"))
+        lake.write_partitioned(new.withColumn("batch", F.lit(batch_id).cast("long")),
+                               events_path, "date_added", mode="append")
+        stored = lake.same_partitions(lake.stored_rows(spark, events_path, STORED_EVENTS_SCHEMA),
+                                      events, "date_added").where(F.col("batch") == batch_id)
+        if not stored.isEmpty():
+            sums = analysis_events(stored, root_value).groupBy("country").agg(
+                sum_or_zero("risk_index").alias("risk_index"))
+            sums.write.mode("overwrite").parquet(f"{index_path}/sums/batch={batch_id}")
 
     stream = _tsv_stream(spark, raw_folder, EVENT_RAW_SCHEMA, False, max_files_per_batch,
                          null_value)

@@ -75,6 +75,20 @@ def test_unzip_reads_first_member_only_and_land_writes_by_day(spark, scratch_dir
         assert fh.read().splitlines() == ["a\tb", "c\td", "last"]
 
 
+def test_one_bad_byte_costs_one_character(spark, scratch_dir):
+    # Made-up line in another encoding.
+    os.makedirs(f"{scratch_dir}/zips")
+    with zipfile.ZipFile(f"{scratch_dir}/zips/20240808.export.CSV.zip", "w") as zf:
+        zf.writestr("20240808.export.CSV", b"first\ncaf\xe9\tbar\nlast\n")
+    lines = archives.unzip_archives(archives.read_archives(spark, f"{scratch_dir}/zips"))
+    assert [r.line for r in lines.orderBy("line_no").collect()] == ["first", "caf\ufffd\tbar", "last"]
+    for _ in range(2):
+        landed = archives.land_raw(lines, f"{scratch_dir}/store", "events").first()
+        folder = f"{scratch_dir}/store/raw/events/year=2024/month=08/day=08"
+        assert [n for n in os.listdir(folder) if not n.endswith(".crc")] == ["20240808.export.CSV"]
+        assert landed.n_lines == 3
+
+
 def test_manifest_rules(spark):
     # Index page made up for the test.
     html = ('<a href="20240601.export.CSV.zip">a</a> <A HREF=20240602.export.CSV.zip>b</A>'

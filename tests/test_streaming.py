@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from riskatlas import schemas
 from riskatlas.operators import aggregates, analysis, clean
 from riskatlas.sources import lake
@@ -96,3 +99,23 @@ def test_index_batch_that_runs_again_counts_once(spark, scratch_dir):
         incremental.streaming_country_risk_index(
             spark, raw, out, f"{scratch_dir}/{checkpoint}").awaitTermination()
     assert [tuple(r) for r in incremental.read_risk_index(spark, out).collect()] == [("US", -25.0)]
+
+
+def test_index_batch_that_stopped_while_storing_is_made_good(spark, scratch_dir, monkeypatch):
+    raw, out, ck = f"{scratch_dir}/raw", f"{scratch_dir}/index", f"{scratch_dir}/ck"
+    write(f"{raw}/a.CSV", [event_line(1, "US", 10, -2.5), event_line(2, "US", 4, 1.0), event_line(3, "FJ", 3, 2.0)])
+    real = lake.write_partitioned
+
+    def half(rows, path, key, mode):
+        real(rows.where("global_event_id = 1"), path, key, mode=mode)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(lake, "write_partitioned", half)
+    with pytest.raises(StreamingQueryException):
+        incremental.streaming_country_risk_index(spark, raw, out, ck).awaitTermination()
+    monkeypatch.setattr(lake, "write_partitioned", real)
+    write(f"{raw}/b.CSV", [event_line(2, "US", 4, 1.0), event_line(4, "FJ", 1, 1.0)])
+    for _ in range(2):
+        incremental.streaming_country_risk_index(spark, raw, out, ck).awaitTermination()
+        assert {r.country: r.risk_index for r in incremental.read_risk_index(spark, out).collect()} == {
+            "US": -21.0, "FJ": 7.0}
