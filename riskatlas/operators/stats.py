@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+import sys
+from collections.abc import Iterator
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
@@ -13,35 +18,80 @@ from riskatlas.schemas import FEATURES, LABEL
 
 CORRELATION_COLUMNS = FEATURES + [LABEL]
 
+# Functions of this module run inside Python tasks; ship them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class _PairMoments(NamedTuple):
+    """Matrices over column pairs, each pair taken over the rows that have both:
+    number of rows, mean and squared deviations of the first column, and product
+    of both columns' deviations."""
+
+    n: np.ndarray
+    mean: np.ndarray
+    square: np.ndarray
+    product: np.ndarray
+
+    def __add__(self, other: _PairMoments) -> _PairMoments:
+        n = self.n + other.n
+        share = other.n / np.maximum(n, 1)
+        apart = other.mean - self.mean
+        return _PairMoments(n, self.mean + share * apart,
+                            self.square + other.square + self.n * share * apart ** 2,
+                            self.product + other.product + self.n * share * apart * apart.T)
+
+
+def _pair_moments(values: np.ndarray, present: np.ndarray) -> _PairMoments:
+    """Moments of a block of rows.  Deviations are taken from a value of the column,
+    so those of a constant column are exactly zero."""
+    k = values.shape[1]
+    sums = _PairMoments(*np.zeros((4, k, k)))
+    for j in range(k):
+        rows, there = values[present[:, j]], present[present[:, j]]
+        if not len(rows):
+            continue
+        n = there.sum(0)
+        some = rows[there.argmax(0), np.arange(k)]
+        apart = np.where(there, rows - some, 0)
+        shift = apart.sum(0) / np.maximum(n, 1)
+        apart = np.where(there, apart - shift, 0)
+        sums.n[:, j], sums.mean[:, j] = n, np.where(n > 0, some + shift, 0)
+        sums.square[:, j] = (apart ** 2).sum(0)
+        sums.product[:, j] = apart.T @ (rows[:, j] - some[j])
+    return sums
+
 
 def correlation_matrix(df: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson r of every ordered pair of columns, each pair over the rows
     where both are present; null for a constant column or fewer than two rows.
 
-    Each row is expanded into one entry per column pair, with both values
-    masked unless both are present, and one grouped aggregate computes every
-    pair's covariance and deviations; the partial aggregate keeps one state
-    per pair and task, so the expansion is never shuffled.
+    Each task reduces its rows to one small set of matrices, and these are added up.
     """
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    entries = []
-    for i, j in pairs:
-        a, b = F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double")
-        both = a.isNotNull() & b.isNotNull()
-        entries.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                                F.when(both, a).alias("x"), F.when(both, b).alias("y")))
-    moments = (df.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
-               .groupBy("i", "j")
-               .agg(F.covar_samp("x", "y").alias("cov"), F.stddev_samp("x").alias("sx"),
-                    F.stddev_samp("y").alias("sy")))
-    r = (F.when(F.col("i") == F.col("j"), F.when(F.col("sx") > 0, F.lit(1.0)))
-         .otherwise(F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))))
-    names = F.array(*[F.lit(c) for c in columns])
-    both_orders = F.array(
-        F.struct(names[F.col("i")].alias("a"), names[F.col("j")].alias("b")),
-        F.struct(names[F.col("j")].alias("a"), names[F.col("i")].alias("b")))
-    return (moments.select(F.explode(F.array_distinct(both_orders)).alias("ab"), r.alias("r"))
-            .select("ab.a", "ab.b", "r"))
+    k = len(columns)
+
+    def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = _PairMoments(*np.zeros((4, k, k)))
+        for batch in batches:
+            present = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns])
+            values = np.column_stack([c.fill_null(0).to_numpy() for c in batch.columns])
+            total += _pair_moments(values, present)
+        yield pa.RecordBatch.from_pydict({"moments": [np.ravel(total)]})
+
+    def of_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = _PairMoments(*np.zeros((4, k, k)))
+        for batch in batches:
+            for part in batch.column(0):
+                total += _PairMoments(*part.values.to_numpy().reshape(4, k, k))
+        entries = []
+        for i, j in product(range(k), repeat=2):
+            scale = np.sqrt(total.square[i, j]) * np.sqrt(total.square[j, i])
+            r = None if scale == 0 else 1.0 if i == j else float(total.product[i, j] / scale)
+            entries.append({"a": columns[i], "b": columns[j], "r": r})
+        yield pa.RecordBatch.from_pylist(entries, pa.schema([("a", pa.string()), ("b", pa.string()), ("r", pa.float64())]))
+
+    parts = df.select(*[F.col(c).cast("double") for c in columns]).mapInArrow(of_rows, "moments array<double>")
+    return parts.repartition(1).mapInArrow(of_tasks, "a string, b string, r double")
 
 
 def target_correlations(matrix: DataFrame, target: str = LABEL) -> DataFrame:

@@ -43,7 +43,8 @@ def daily_refresh(spark: SparkSession, raw_root: str, listing: DataFrame, lakes:
     place, and ``gold_events`` and ``gold_counts`` are made again from them.
 
     Returns (table_name, day, rows_before, rows_after): a row per partition of
-    both lakes, and one without a day for each curated table.
+    both lakes, and one without a day for each curated table.  A curated table that
+    isn't stored yet counts before the run with the rows its lake would give it.
     """
     files = joins.new_raw_files(inventory.file_inventory(listing)).select("feed", "path").collect()
     changes = []
@@ -52,8 +53,10 @@ def daily_refresh(spark: SparkSession, raw_root: str, listing: DataFrame, lakes:
         stored = lake.stored_rows(spark, path, schema)
         if stored is None:
             stored = spark.createDataFrame([], schema)
+        table = f"{database}.{gold_name}"
+        made = spark.table(table) if spark.catalog.tableExists(table) else gold(stored)
         changes.append(cut_lineage(_rows_per_day(
-            feed, stored, key, gold_name, gold(stored), "rows_before")).withColumn("rows_after", F.lit(0)))
+            feed, stored, key, gold_name, made, "rows_before")).withColumn("rows_after", F.lit(0)))
 
         paths = [f"{raw_root.rstrip('/')}/{r.path}" for r in files if r.feed == feed]
         new = cleaned(read(spark, paths, null_value=null_value)) if paths else spark.createDataFrame([], schema)
@@ -62,7 +65,7 @@ def daily_refresh(spark: SparkSession, raw_root: str, listing: DataFrame, lakes:
 
         lake.register_lake(spark, database, {feed: (path, key, schema)})
         stored = lake.stored_rows(spark, path, schema)
-        made = curate.save_table(gold(stored), f"{database}.{gold_name}")
+        made = curate.save_table(gold(stored), table)
         changes.append(_rows_per_day(feed, stored, key, gold_name, made, "rows_after").select(
             "table_name", "day", F.lit(0).alias("rows_before"), "rows_after"))
     return cut_lineage(reduce(DataFrame.unionByName, changes).groupBy("table_name", "day").agg(

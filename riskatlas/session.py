@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the jobs in this library at any scale.  Adaptive execution
 # coalesces small shuffle partitions, splits skewed join partitions and
-# re-plans joins once real sizes are known.
+# re-plans joins once real sizes are known.  Checkpoints are deleted once no
+# DataFrame refers to them.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +18,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -140,3 +140,30 @@ def test_only_finite_decimals_are_numbers(spark):
     texts = ["1d", "NaN", "Infinity", "1e999", "2f", " 1.5", "-.5e1", "7", "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(try_number("t", "double")).collect()
     assert [r[0] for r in rows] == [None] * 5 + [1.5, -5.0, 7.0, None, None]
+
+
+def test_correlations_add_up_over_tasks_as_over_one_table(spark):
+    import numpy as np
+    from riskatlas.operators import stats
+
+    rng = np.random.default_rng(4)
+    table = rng.normal(size=(500, 4)) * [1, 50, 1e-3, 1] + [1e6, 0, 3, 0.1]
+    table[:, 1] += 20 * (table[:, 0] - 1e6)
+    table[:, 3] = 0.1
+    absent = rng.random(table.shape) < 0.2
+    # Column c is constant wherever e is present, though not over all rows.
+    names = ["a", "b", "c", "constant", "e", "never"]
+    rows = [[None if gone else float(v) for v, gone in zip(row, out)] for row, out in zip(table, absent)]
+    rows = [[*row, float(i) if i % 5 == 0 else None, None] for i, row in enumerate(rows)]
+    for row in rows[::5]:
+        row[2] = 0.3
+    df = spark.createDataFrame(rows, ", ".join(f"{n} double" for n in names)).repartition(7)
+    got = {(r.a, r.b): r.r for r in stats.correlation_matrix(df, names).collect()}
+    assert len(got) == 36
+    for (a, b), r in got.items():
+        i, j = names.index(a), names.index(b)
+        pairs = np.array([(row[i], row[j]) for row in rows if row[i] is not None and row[j] is not None])
+        if len(pairs) < 2 or (pairs.min(0) == pairs.max(0)).any():
+            assert r is None, (a, b)
+        else:
+            assert abs(r - np.corrcoef(pairs.T)[0, 1]) < 1e-9, (a, b)
