@@ -83,6 +83,44 @@ def fit_word_model(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior:
     return _fit(toxic, unlabelled, prior, SPARSITIES[int(np.argmin(risks))])
 
 
+class _Sums:
+    """Sums of values by the group of each, for groups 0 to ``n`` - 1 in ascending order."""
+
+    def __init__(self, groups: np.ndarray, n: int):
+        self.starts = np.flatnonzero(np.diff(groups, prepend=-1))
+        self.present, self.n = groups[self.starts], n
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        total = np.zeros(self.n)
+        if len(values):
+            total[self.present] = np.add.reduceat(values, self.starts)
+        return total
+
+
+class _WordsOfTexts:
+    """Which of the sorted ``words`` each text holds, by text and by word."""
+
+    def __init__(self, texts: list[np.ndarray], words: np.ndarray):
+        text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        flat = np.concatenate(texts)
+        at = np.searchsorted(words, flat)
+        known = np.append(words, 0)[at] == flat
+        known &= at < len(words)
+        text, self.word = text[known], at[known]
+        by_word = np.argsort(self.word, kind="stable")
+        self.text = text[by_word]
+        self.per_text = _Sums(text, len(texts))
+        self.per_word = _Sums(self.word[by_word], len(words))
+
+    def margins(self, params: np.ndarray) -> np.ndarray:
+        """Log-odds of each text; the last parameter is the bias."""
+        return self.per_text(params[self.word]) + params[-1]
+
+    def gradient(self, slopes: np.ndarray) -> np.ndarray:
+        """Mean gradient of the parameters, given the slope of each text's loss."""
+        return np.append(self.per_word(slopes[self.text]), slopes.sum()) / self.per_text.n
+
+
 def _fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, sparsity: float) -> WordModel:
     """Fit weights by proximal gradient steps on the non-negative risk with the
     logistic loss."""
@@ -92,34 +130,24 @@ def _fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, sp
     words, counts = np.unique(np.concatenate(toxic), return_counts=True)
     words = words[counts >= MIN_TOXIC_DOCS_OF_WORD]
 
-    def indexed(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        flat = np.concatenate(texts) if texts else nothing
-        at = np.searchsorted(words, flat)
-        known = (at < len(words)) & (words[np.minimum(at, len(words) - 1)] == flat) if len(words) \
-            else np.zeros(len(flat), bool)
-        return row[known], at[known]
-
-    groups = [(*indexed(toxic), len(toxic)), (*indexed(unlabelled), len(unlabelled))]
+    groups = [_WordsOfTexts(texts, words) for texts in (toxic, unlabelled)]
     # Adam moments; the bias is the last parameter.
     params = np.zeros(len(words) + 1)
     params[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(params), np.zeros_like(params)
-
-    def gradient(group: tuple, slope: np.ndarray) -> np.ndarray:
-        row, column, n = group
-        return np.append(np.bincount(column, slope[row], len(words)), slope.sum()) / n
+    toxic_slope = -prior * groups[0].gradient(np.ones(len(toxic)))
 
     for step in range(1, ROUNDS + 1):
-        margins = [np.bincount(row, params[column], n) + params[-1] for row, column, n in groups]
-        p_toxic, p_unlabelled = (1 / (1 + np.exp(-np.clip(m, -50, 50))) for m in margins)
+        margins = [group.margins(params) for group in groups]
+        # The chance that a text is toxic is the slope of its loss as a clean one.
+        slopes = [1 / (1 + np.exp(-np.clip(m, -50, 50))) for m in margins]
         loss_as_clean = [np.logaddexp(0, m).mean() for m in margins]
-        clean_risk = loss_as_clean[1] - prior * loss_as_clean[0]
-        clean_part = gradient(groups[1], p_unlabelled) - prior * gradient(groups[0], p_toxic)
-        if clean_risk >= 0:
-            slope = prior * gradient(groups[0], p_toxic - 1) + clean_part
+        slope = groups[1].gradient(slopes[1])
+        if loss_as_clean[1] >= prior * loss_as_clean[0]:
+            # The toxic texts' slopes as toxic and as clean ones differ by one.
+            slope += toxic_slope
         else:
-            slope = -clean_part
+            slope = prior * groups[0].gradient(slopes[0]) - slope
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope ** 2
         rate = STEP / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-4)
