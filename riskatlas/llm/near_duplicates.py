@@ -75,7 +75,9 @@ def simhash_links(prints: DataFrame) -> DataFrame:
         return prints.select("simhash", F.explode(F.array_compact(F.array(*keys))).alias("key")) \
             .select("key.kind", "key.rest", "simhash")
 
-    left, right = keyed(0).alias("l"), keyed(1).alias("r")
+    # The keys are many times the size of the fingerprints by which Spark would judge
+    # whether to broadcast them, so the join is told to shuffle and sort.
+    left, right = keyed(0).hint("merge").alias("l"), keyed(1).hint("merge").alias("r")
     distance = F.bit_count(F.col("l.simhash").bitwiseXOR(F.col("r.simhash")))
     whole = F.col("l.kind") % 64 == HALF_BITS
     pairs = left.join(right, (F.col("l.kind") == F.col("r.kind"))

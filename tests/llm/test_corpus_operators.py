@@ -147,6 +147,13 @@ def test_links_are_complete_for_every_place_of_the_differing_bits(spark):
     assert set(found) == want and len(found) <= 2 * len(want)
 
 
+def test_link_keys_are_never_broadcast(spark, capsys):
+    links = near_duplicates.simhash_links(spark.createDataFrame([(1,), (3,)], "simhash long"))
+    links.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 90)] + [(200, 200), (5, 90)]
     links += [(b, a) for a, b in links[:5]]
