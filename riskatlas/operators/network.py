@@ -59,25 +59,28 @@ def escalation_patterns(clean: DataFrame, min_share: float = 0.01, days: int = 7
 
     Longer patterns grow from frequent shorter ones.  For each case and pattern
     only the earliest day by which it is complete is kept, which decides what can
-    follow.
+    follow.  Each step multiplies the rows of a case, so cases stay spread over all
+    shuffle partitions, however small the rows are before it.
     """
     pair = ["actor_1_country_code", "actor_2_country_code"]
     rows = clean.where("sqldate is not null and event_root_code is not null").dropna(subset=pair)
     actions = cut_lineage(rows.groupBy(*pair, "sqldate", F.col("event_root_code").alias("code")).agg(
         F.coalesce(F.max(F.col("quad_class") == MATERIAL_CONFLICT), F.lit(False)).alias("conflict")))
     case = [*pair, "day"]
+    partitions = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = lambda df: df.repartition(partitions, *case)
     cases = cut_lineage(actions.groupBy(*pair, F.col("sqldate").alias("day")).agg(F.max("conflict").alias("conflict")))
     totals = cases.agg(F.count("*").alias("cases"), F.count_if("conflict").alias("conflicts")).first()
-    history = cut_lineage(actions.select(*pair, "sqldate", "code", F.explode(
+    history = cut_lineage(spread(actions.select(*pair, "sqldate", "code", F.explode(
         F.sequence(F.lit(1), F.lit(days))).alias("later")).withColumn("day", F.date_add("sqldate", F.col("later")))
-        .join(cases, case).select(*case, "conflict", "sqldate", "code"))
+        .join(cases, case).select(*case, "conflict", "sqldate", "code")))
 
     found, held = None, None
     for _ in range(max_steps):
         if held is None:
             grown = history.withColumn("pattern", F.col("code"))
         else:
-            grown = held.join(history.drop("conflict"), case).where("sqldate > complete").withColumn(
+            grown = spread(held).hint("merge").join(spread(history.drop("conflict")), case).where("sqldate > complete").withColumn(
                 "pattern", F.concat_ws(">", "pattern", "code"))
         held = cut_lineage(grown.groupBy(*case, "conflict", "pattern").agg(F.min("sqldate").alias("complete")))
         counts = held.groupBy("pattern").agg(F.count_if("conflict").alias("conflicts"), F.count("*").alias("cases"))

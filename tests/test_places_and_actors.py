@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskatlas.operators import daily_profiles, geography, network
 from riskatlas.plans import profiles
+from riskatlas.session import cut_lineage
 
 DAY = dt.date(2024, 7, 10)
 
@@ -87,6 +88,24 @@ def test_no_events_have_no_actors_and_no_patterns(spark):
     assert network.escalation_patterns(none).count() == 0
 
 
+def test_escalation_cases_stay_spread_over_all_tasks(spark, monkeypatch):
+    tasks = []
+
+    def stored(df):
+        out = cut_lineage(df)
+        tasks.append(out.rdd.getNumPartitions())
+        return out
+
+    monkeypatch.setattr(network, "cut_lineage", stored)
+    rows = [(f"A{i % 9}", f"B{i % 7}", DAY + dt.timedelta(i % 11), str(i % 3), i % 4 + 1) for i in range(600)]
+    events = spark.createDataFrame(rows, "actor_1_country_code string, actor_2_country_code string, sqldate date, "
+                                         "event_root_code string, quad_class int")
+    assert network.escalation_patterns(events).count() > 3
+    # The histories of all cases, and the patterns held after the two steps that multiply rows.
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [tasks[i] for i in (2, 5, 7)] == [spread] * 3
+
+
 def test_period_profiles_stay_within_their_errors(spark):
     rng = random.Random(3)
     rows = [(DAY + dt.timedelta(rng.randint(0, 40)), rng.choice([None, 0.0, -0.0, rng.gauss(0, 9), rng.randint(0, 5) * 1.0]),
