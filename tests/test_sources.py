@@ -165,6 +165,18 @@ def test_lake_replaces_days_so_reruns_add_nothing(spark, scratch_dir):
     assert again.collect() == out.collect()
 
 
+def test_distinct_rows_of_a_new_lake_are_shuffled_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr(lake, "PART_ROWS", 4)
+    days = [None, dt.date(2024, 7, 1), dt.date(2024, 7, 2)]
+    rows = [(days[i % 3], i % 20 or None, "made up") for i in range(200)]
+    table = lake.distinct_in_parts(spark.createDataFrame(rows, "day date, n int, name string"), "day")
+    assert sorted(map(str, table.collect())) == sorted({f"Row(day={d!r}, n={n!r}, name={t!r})" for d, n, t in rows})
+    table.explain()
+    # One shuffle counts the rows of each day, the other deals the rows.
+    shuffles = [line for line in capsys.readouterr().out.split("Initial Plan")[-1].splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 2
+
+
 def test_managed_table_never_takes_over_a_folder(spark):
     from riskatlas.operators.curate import save_table
     warehouse = spark.conf.get("spark.sql.warehouse.dir").replace("file:", "")
