@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from riskatlas.functions.columns import sum_or_zero
 from riskatlas.operators.analysis import analysis_events
-from riskatlas.operators.clean import clean_counts, clean_events
+from riskatlas.operators.clean import clean_count_projection, clean_event_projection, clean_events
 from riskatlas.schemas import CLEAN_EVENTS_SCHEMA, COUNT_RAW_SCHEMA, EVENT_RAW_SCHEMA
 from riskatlas.session import cut_lineage
 from riskatlas.sources import lake
@@ -32,21 +32,22 @@ def _tsv_stream(spark: SparkSession, folder: str, schema, header: bool,
     return reader.csv(folder)
 
 
-def append_new_rows(new: DataFrame, lake_path: str, key: str) -> None:
-    """Append the cleaned rows of one batch that the lake does not hold yet.  A
+def append_new_rows(cleaned: DataFrame, lake_path: str, key: str) -> None:
+    """Append the distinct cleaned rows of one batch that the lake does not hold yet.  A
     replayed batch adds nothing, and a row repeated in a later file is stored once."""
-    lake.write_partitioned(lake.missing_rows(new, lake_path, key), lake_path, key, mode="append")
+    new = lake.new_rows(cleaned, lake.days_of(cleaned, key), lake_path, key)
+    lake.write_partitioned(new, lake_path, key, mode="append_parts")
 
 
 def append_new_counts(batch: DataFrame, lake_path: str) -> None:
     """Clean one batch of raw counts lines and append the new rows by ``date``."""
-    append_new_rows(clean_counts(batch), lake_path, "date")
+    append_new_rows(clean_count_projection(batch), lake_path, "date")
 
 
 def append_new_events(batch: DataFrame, lake_path: str) -> None:
     """Clean one batch of raw event lines and append the new rows by
     ``date_added``."""
-    append_new_rows(clean_events(batch), lake_path, "date_added")
+    append_new_rows(clean_event_projection(batch), lake_path, "date_added")
 
 
 def incremental_clean_counts(spark: SparkSession, raw_folder: str, lake_path: str,
@@ -110,8 +111,8 @@ def streaming_country_risk_index(spark: SparkSession, raw_folder: str, index_pat
         new = cut_lineage(lake.missing_rows(events, events_path, "date_added"))
         lake.write_partitioned(new.withColumn("batch", F.lit(batch_id).cast("long")),
                                events_path, "date_added", mode="append")
-        stored = lake.same_partitions(lake.stored_rows(spark, events_path, STORED_EVENTS_SCHEMA),
-                                      events, "date_added").where(F.col("batch") == batch_id)
+        stored = lake.in_days(lake.stored_rows(spark, events_path, STORED_EVENTS_SCHEMA),
+                              lake.days_of(events, "date_added"), "date_added").where(F.col("batch") == batch_id)
         if not stored.isEmpty():
             sums = analysis_events(stored, root_value).groupBy("country").agg(
                 sum_or_zero("risk_index").alias("risk_index"))

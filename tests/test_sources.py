@@ -177,6 +177,21 @@ def test_distinct_rows_of_a_new_lake_are_shuffled_once(spark, monkeypatch, capsy
     assert len(shuffles) == 2
 
 
+def test_only_rows_of_stored_days_are_compared_with_the_lake(spark, scratch_dir, capsys):
+    day = lambda d: dt.date(2024, 7, d)
+    table = lambda *rows: spark.createDataFrame(rows, "id int, day date")
+    path = f"{scratch_dir}/lake"
+    lake.write_partitioned(table((1, day(1)), (None, None)), path, "day")
+    new = table((3, day(2)), (3, day(2)), (4, day(3)))
+    fresh = lake.new_rows(new, lake.days_of(new, "day"), path, "day")
+    assert sorted(r.id for r in fresh.collect()) == [3, 4]
+    fresh.explain()
+    assert "LeftAnti" not in capsys.readouterr().out
+    mixed = new.union(table((1, day(1)), (2, day(1)), (None, None), (5, None), (5, None)))
+    fresh = lake.new_rows(mixed, lake.days_of(mixed, "day"), path, "day")
+    assert sorted(r.id for r in fresh.collect()) == [2, 3, 4, 5]
+
+
 def test_managed_table_never_takes_over_a_folder(spark):
     from riskatlas.operators.curate import save_table
     warehouse = spark.conf.get("spark.sql.warehouse.dir").replace("file:", "")
