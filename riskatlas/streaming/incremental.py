@@ -14,9 +14,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from riskatlas.functions.columns import sum_or_zero
 from riskatlas.operators.analysis import analysis_events
-from riskatlas.operators.clean import clean_count_projection, clean_event_projection, clean_events
+from riskatlas.operators.clean import clean_count_projection, clean_event_projection
 from riskatlas.schemas import CLEAN_EVENTS_SCHEMA, COUNT_RAW_SCHEMA, EVENT_RAW_SCHEMA
-from riskatlas.session import cut_lineage
 from riskatlas.sources import lake
 
 
@@ -107,12 +106,13 @@ def streaming_country_risk_index(spark: SparkSession, raw_folder: str, index_pat
     events_path = f"{index_path}/events"
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        events = cut_lineage(clean_events(batch))
-        new = cut_lineage(lake.missing_rows(events, events_path, "date_added"))
+        events = clean_event_projection(batch)
+        days = lake.days_of(events, "date_added")
+        new = lake.new_rows(events, days, events_path, "date_added")
         lake.write_partitioned(new.withColumn("batch", F.lit(batch_id).cast("long")),
-                               events_path, "date_added", mode="append")
+                               events_path, "date_added", mode="append_parts")
         stored = lake.in_days(lake.stored_rows(spark, events_path, STORED_EVENTS_SCHEMA),
-                              lake.days_of(events, "date_added"), "date_added").where(F.col("batch") == batch_id)
+                              days, "date_added").where(F.col("batch") == batch_id)
         if not stored.isEmpty():
             sums = analysis_events(stored, root_value).groupBy("country").agg(
                 sum_or_zero("risk_index").alias("risk_index"))
