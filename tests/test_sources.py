@@ -75,6 +75,24 @@ def test_unzip_reads_first_member_only_and_land_writes_by_day(spark, scratch_dir
         assert fh.read().splitlines() == ["a\tb", "c\td", "last"]
 
 
+def test_archives_reach_python_in_pieces(spark, scratch_dir, monkeypatch):
+    os.makedirs(f"{scratch_dir}/zips")
+    want = []
+    for day in ("20240808", "20240809"):
+        text = [f"{day} made-up line {i * i}" for i in range(50)]
+        with zipfile.ZipFile(f"{scratch_dir}/zips/{day}.export.CSV.zip", "w") as zf:
+            zf.writestr(f"{day}.export.CSV", "\n".join(text))
+        want += text
+    sizes = []
+    monkeypatch.setattr(archives, "PIECE_BYTES", 100)
+    staged = archives.read_archives(spark, f"{scratch_dir}/zips")
+    assert [r.line for r in archives.unzip_archives(staged).orderBy("archive", "line_no").collect()] == want
+    monkeypatch.setattr(type(staged), "mapInArrow",
+                        lambda pieces, *_: sizes.extend(len(r.content) for r in pieces.collect()) or pieces)
+    archives.unzip_archives(staged, mark_empty=True)
+    assert len(sizes) > 20 and max(sizes) == 100
+
+
 def test_one_bad_byte_costs_one_character(spark, scratch_dir):
     # Made-up line in another encoding.
     os.makedirs(f"{scratch_dir}/zips")
