@@ -18,14 +18,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 from riskatlas import schemas
 from riskatlas.operators import clean
 from riskatlas.plans import inputs
-from riskatlas.session import cut_lineage, read_table, scratch_path
+from riskatlas.session import read_table, scratch_path
 from riskatlas.sources import inventory, lake
 
 LEDGER_SCHEMA = StructType([StructField("feed", StringType()), StructField("path", StringType())])
-# Partition column, clean schema and cleaning step of each feed's lake.
+# Partition column, clean schema and row-by-row cleaning step of each feed's lake.
 FEEDS = {
-    "events": ("date_added", schemas.CLEAN_EVENTS_SCHEMA, clean.clean_events),
-    "gkg_counts": ("date", schemas.CLEAN_COUNTS_SCHEMA, clean.clean_counts),
+    "events": ("date_added", schemas.CLEAN_EVENTS_SCHEMA, clean.clean_event_projection),
+    "gkg_counts": ("date", schemas.CLEAN_COUNTS_SCHEMA, clean.clean_count_projection),
 }
 
 
@@ -47,18 +47,22 @@ def convert_new_files(listing: DataFrame, feed: str, read: Callable[[list[str]],
     """
     spark = listing.sparkSession
     key, schema, cleaned = FEEDS[feed]
-    paths, lines, added = new_files(listing, ledger_path, feed), 0, 0
+
+    def stored_rows() -> int:
+        stored = lake.stored_rows(spark, lake_path, schema)
+        return 0 if stored is None else stored.count()
+
+    paths, lines, before = new_files(listing, ledger_path, feed), 0, stored_rows()
     if paths:
         raw = read(paths)
         lines = raw.count()
-        rows = cut_lineage(lake.check_schema(cleaned(raw), schema))
-        missing = cut_lineage(lake.missing_rows(rows, lake_path, key))
-        added = missing.count()
-        lake.write_partitioned(missing, lake_path, key, mode="append")
+        rows = lake.check_schema(cleaned(raw), schema)
+        lake.write_partitioned(lake.new_rows(rows, lake.days_of(rows, key), lake_path, key), lake_path, key,
+                               mode="append_parts")
         # One file, so that the load is entered whole or not at all.
         spark.createDataFrame([(feed, p) for p in paths], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_path)
-    stored = lake.stored_rows(spark, lake_path, schema)
-    return len(paths), lines, added, 0 if stored is None else stored.count()
+    after = stored_rows() if paths else before
+    return len(paths), lines, after - before, after
 
 
 def conversion_ledger(spark: SparkSession, root: str,

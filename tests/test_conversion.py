@@ -40,6 +40,14 @@ def test_each_file_is_converted_once(job):
     assert stored() == whole
 
 
+def test_rows_of_new_days_are_not_compared_with_the_lake(job, monkeypatch):
+    load, stored, whole, _ = job
+    load(3)
+    monkeypatch.setattr(lake, "_lacking", None)
+    assert load(4) == (1, 2, 1, 7)
+    assert stored() == whole
+
+
 def test_a_load_that_stops_is_finished_by_the_next(job, monkeypatch):
     load, stored, whole, _ = job
     load(1)
