@@ -13,12 +13,12 @@ from riskatlas.plans.lake_jobs import LAKE_DATABASE
 from riskatlas.session import cut_lineage
 from riskatlas.sources import inventory, lake, tsv
 
-# Per feed and SQL table: partition column, clean schema, reader, cleaning step,
-# curated table and how it is made.
+# Per feed and SQL table: partition column, clean schema, reader, row-by-row cleaning
+# step, curated table and how it is made.
 FEEDS = {
-    "events": ("date_added", schemas.CLEAN_EVENTS_SCHEMA, tsv.read_events_tsv, clean.clean_events,
+    "events": ("date_added", schemas.CLEAN_EVENTS_SCHEMA, tsv.read_events_tsv, clean.clean_event_projection,
                "gold_events", curate.gold_events),
-    "gkg_counts": ("date", schemas.CLEAN_COUNTS_SCHEMA, tsv.read_counts_tsv, clean.clean_counts,
+    "gkg_counts": ("date", schemas.CLEAN_COUNTS_SCHEMA, tsv.read_counts_tsv, clean.clean_count_projection,
                    "gold_counts", curate.gold_counts),
 }
 
@@ -60,8 +60,8 @@ def daily_refresh(spark: SparkSession, raw_root: str, listing: DataFrame, lakes:
 
         paths = [f"{raw_root.rstrip('/')}/{r.path}" for r in files if r.feed == feed]
         new = cleaned(read(spark, paths, null_value=null_value)) if paths else spark.createDataFrame([], schema)
-        new = cut_lineage(lake.check_schema(new, schema))
-        lake.write_partitioned(cut_lineage(lake.missing_rows(new, path, key)), path, key, mode="append")
+        new = lake.check_schema(new, schema)
+        lake.write_partitioned(lake.new_rows(new, lake.days_of(new, key), path, key), path, key, mode="append_parts")
 
         lake.register_lake(spark, database, {feed: (path, key, schema)})
         stored = lake.stored_rows(spark, path, schema)
