@@ -307,3 +307,23 @@ def test_daily_refresh_adds_new_and_late_files_once(spark, scratch_dir):
     assert refresh(*files) == gold | {
         ("events", 1): (3, 3), ("events", 2): (1, 1), ("events", None): (1, 1), ("gold_events", None): (5, 5)}
     assert spark.table(f"{database}.events").where("date_added = '2024-08-02'").count() == 1
+
+
+def test_daily_refresh_adds_new_days_without_reading_stored_ones(spark, scratch_dir, monkeypatch):
+    from riskatlas.plans.daily_refresh import daily_refresh
+
+    # Made-up event lines: only the id and the day are filled.
+    def refresh(*days):
+        keys = [f"raw/events/year=2024/month=08/day=0{d}/main.CSV" for d in days]
+        values = {"global_event_id": "1", "date_added": f"2024080{days[-1]}"}
+        write(f"{scratch_dir}/{keys[-1]}", 2 * ("\t".join(values.get(f, "") for f in schemas.EVENT_FIELDS) + "\n"))
+        converted = [f"parquet/events/date_added=2024-08-0{d}/part.parquet" for d in days[:-1]]
+        listing = spark.createDataFrame([(k, 1, dt.datetime(2024, 8, 5)) for k in keys + converted],
+                                        "key string, size long, last_modified timestamp_ntz")
+        lakes = {feed: f"{scratch_dir}/lake/{feed}" for feed in ("events", "gkg_counts")}
+        got = daily_refresh(spark, scratch_dir, listing, lakes, "new_days_" + scratch_dir.rsplit("-", 1)[-1])
+        return {r.day.day: (r.rows_before, r.rows_after) for r in got.where("table_name = 'events'").collect()}
+
+    assert refresh(1) == {1: (0, 1)}
+    monkeypatch.setattr(lake, "_lacking", None)
+    assert refresh(1, 2) == {1: (1, 1), 2: (0, 1)}
